@@ -3,8 +3,11 @@
 Jaccard, q-grams and cosine distance are JVM-side Spark expressions (higher
 order functions over character or token arrays), so they stay inside
 whole-stage code generation.  Jaro-Winkler has no Spark built-in; it runs as an
-Arrow batch UDF over the *distinct* value pairs of a pair table and is joined
-back (``add_jaro_winkler``), so each costly comparison runs once.
+Arrow batch UDF beside the pair table with a per-worker memo of value pairs
+(``add_jaro_winkler``), so the pair table is not reshuffled and each costly
+comparison runs about once per distinct value pair.  ``jaro_winkler_lookup``
+builds the explicit table of distinct value pairs when that table is the
+product.
 """
 
 from __future__ import annotations
@@ -77,40 +80,56 @@ def jaro_winkler_lookup(value_pairs: DataFrame) -> DataFrame:
     return canon.select("name_a", "name_b", jaro_winkler_udf("name_a", "name_b").alias("jaro_winkler"))
 
 
+# Per-worker memo of scored value pairs; pairs repeat heavily across rows.
+_JW_CACHE: dict[tuple[str, str], float] = {}
+_JW_CACHE_LIMIT = 2_000_000
+
+
+def _cached_jw(a: str, b: str) -> float:
+    key = (a, b) if a <= b else (b, a)
+    v = _JW_CACHE.get(key)
+    if v is None:
+        if len(_JW_CACHE) >= _JW_CACHE_LIMIT:
+            _JW_CACHE.clear()
+        v = jaro_winkler(key[0], key[1])
+        _JW_CACHE[key] = v
+    return v
+
+
+@F.pandas_udf(T.DoubleType())
+def cached_jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    out = [
+        (1.0 if x == y else _cached_jw(x, y)) if isinstance(x, str) and isinstance(y, str) else None
+        for x, y in zip(a, b)
+    ]
+    return pd.Series(out, dtype="float64")
+
+
 def add_jaro_winkler(pairs: DataFrame, specs: list[tuple]) -> DataFrame:
-    """Add Jaro-Winkler columns to a pair table.
+    """Add Jaro-Winkler columns to a pair table without reshuffling it.
 
     ``specs`` lists (left column, right column, output column[, condition]).
-    All value pairs are collected into one distinct lookup, scored once in
-    Python and joined back per spec.  Equal values get 1.0 without calling
-    Python; when a condition is given, only rows meeting it need a score and
-    the others may hold null.
+    The similarity runs in an Arrow batch UDF next to the data; each Python
+    worker memoises the value pairs it has scored, so the costly comparison
+    runs about once per distinct value pair.  Rows failing the optional
+    condition, or holding a null, send nulls to Python and get null (equal
+    values get 1.0 without a call).
     """
-    parts = None
-    for spec in specs:
-        left, right = spec[0], spec[1]
-        cond = F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))
-        if len(spec) > 3 and spec[3] is not None:
-            cond = cond & spec[3]
-        part = pairs.where(cond).select(F.col(left).alias("a"), F.col(right).alias("b"))
-        parts = part if parts is None else parts.unionByName(part)
-    lookup = jaro_winkler_lookup(parts)
     out = pairs
     for spec in specs:
         left, right, name = spec[0], spec[1], spec[2]
-        ka, kb = f"__jwa_{name}", f"__jwb_{name}"
-        lk = lookup.select(F.col("name_a").alias(ka), F.col("name_b").alias(kb), F.col("jaro_winkler").alias(f"__jwv_{name}"))
-        out = out.join(
-            lk,
-            (F.least(F.col(left), F.col(right)) == F.col(ka)) & (F.greatest(F.col(left), F.col(right)) == F.col(kb)),
-            "left",
+        need = F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))
+        if len(spec) > 3 and spec[3] is not None:
+            need = need & spec[3]
+        out = out.withColumn(
+            f"__jwv_{name}", cached_jaro_winkler_udf(F.when(need, F.col(left)), F.when(need, F.col(right)))
         )
         out = out.withColumn(
             name,
             F.when(F.col(left).isNull() | F.col(right).isNull(), F.lit(None).cast("double"))
             .when(F.col(left) == F.col(right), F.lit(1.0))
             .otherwise(F.col(f"__jwv_{name}")),
-        ).drop(ka, kb, f"__jwv_{name}")
+        ).drop(f"__jwv_{name}")
     return out
 
 

@@ -48,10 +48,26 @@ def valid_date(c: Column) -> Column:
     return c.rlike(DATE_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
+def parsed_date(c: Column) -> Column:
+    """The date of a YYYY-MM-DD text, null for anything else."""
+    return F.when(valid_date(c), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+# Node columns derived once per node rather than once per pair.
+DERIVED_NODE_COLUMNS = {"dob_date": lambda: parsed_date(F.col("dob"))}
+
+
+def with_derived_columns(nodes: DataFrame, columns: list[str]) -> DataFrame:
+    """Add the derived node columns that ``columns`` asks for."""
+    extra = [c for c in columns if c in DERIVED_NODE_COLUMNS and c not in nodes.columns]
+    for c in extra:
+        nodes = nodes.withColumn(c, DERIVED_NODE_COLUMNS[c]())
+    return nodes
+
+
 def day_difference(col: str = "dob") -> Column:
-    """dob_l - dob_r in days, null unless both are valid dates."""
-    both = valid_date(_l(col)) & valid_date(_r(col))
-    return F.when(both, F.datediff(F.try_to_date(_l(col), "yyyy-MM-dd"), F.try_to_date(_r(col), "yyyy-MM-dd")))
+    """dob_l - dob_r in days, null unless both are valid dates (reads the per-node parsed date)."""
+    return F.datediff(F.col(f"{col}_date_l"), F.col(f"{col}_date_r"))
 
 
 def exact_level(col: str) -> Column:
@@ -252,6 +268,8 @@ def needed_node_columns(comparisons: list[Comparison]) -> list[str]:
             add(*NAME_COLUMNS, f"{c.name}_dm", f"{c.name}_dm_alt")
         elif c.kind in ("jaro3", "jaro4", "exact"):
             add(_source_column(c))
+        elif c.kind == "dob6":
+            add("dob", "dob_date")
         elif c.kind.startswith("dob"):
             add("dob")
         elif c.kind == "postcode_exact":
@@ -269,7 +287,7 @@ def prepare_pairs(pairs: DataFrame, nodes: DataFrame, comparisons: list[Comparis
     for c in extra or []:
         if c not in cols:
             cols.append(c)
-    wide = with_node_columns(pairs, nodes, cols)
+    wide = with_node_columns(pairs, with_derived_columns(nodes, cols), cols)
     return add_comparison_inputs(wide, comparisons)
 
 
@@ -307,3 +325,71 @@ def comparison_vectors(pairs: DataFrame, nodes: DataFrame, comparisons: list[Com
     for c in extra_node_columns or []:
         extra += [f"{c}_l", f"{c}_r"]
     return wide.select("unique_id_l", "unique_id_r", *keep, *gamma_columns(comparisons), *extra)
+
+
+JW_KINDS = ("name_inversion", "jaro3", "jaro4")
+
+
+def level_before_similarity(c: Comparison) -> Column:
+    """The level when it does not depend on Jaro-Winkler, else null."""
+    x = NAME_COMPARISONS[c.name]
+    if c.kind == "name_inversion":
+        others = [o for o in NAME_COLUMNS if o != x]
+        inverted = reduce(lambda a, b: a | b, [F.coalesce(_l(x) == _r(o), F.lit(False)) for o in others])
+        phon = F.coalesce(_l(f"{c.name}_dm") == _r(f"{c.name}_dm"), F.lit(False)) | F.coalesce(
+            _l(f"{c.name}_dm_alt") == _r(f"{c.name}_dm_alt"), F.lit(False)
+        )
+        return F.when(_either_null(x), -1).when(_l(x) == _r(x), 3).when(inverted, 2).when(phon, 1)
+    top = 2 if c.kind == "jaro3" else 3
+    return F.when(_either_null(x), -1).when(_l(x) == _r(x), top)
+
+
+def level_from_similarity(c: Comparison, jw: Column) -> Column:
+    """The level of a pair whose level is decided by its Jaro-Winkler similarity."""
+    if c.kind == "name_inversion":
+        return F.when(jw >= 0.88, 1).otherwise(0)
+    if c.kind == "jaro3":
+        return F.when(jw >= 0.94, 2).when(jw >= 0.88, 1).otherwise(0)
+    return F.when(jw >= 0.94, 3).when(jw >= 0.88, 2).when(jw >= 0.70, 1).otherwise(0)
+
+
+def marginal_level_counts(wide: DataFrame, comparisons: list[Comparison], keys: list[str]) -> DataFrame:
+    """(key, level, pairs) of each comparison over a wide pair table, in one scan.
+
+    Each pair contributes one row per comparison: its level when Spark
+    expressions decide it, or else the (smaller, larger) value pair.  The
+    group count collapses repeated value pairs map-side, so Jaro-Winkler runs
+    once per distinct value pair of the table, and the pair table itself is
+    never joined back.
+    """
+    from linkforge.functions.similarity import jaro_winkler_udf
+
+    if any(c.kind in ("place6", "place5") for c in comparisons):
+        wide = wide.withColumn("km", haversine_km(F.col("lat_lng_l"), F.col("lat_lng_r")))
+    entries = []
+    for c, k in zip(comparisons, keys):
+        if c.kind in JW_KINDS:
+            x = NAME_COMPARISONS[c.name]
+            pre = level_before_similarity(c)
+            entries.append(F.struct(
+                F.lit(k).alias("key"), pre.cast("int").alias("level"),
+                F.when(pre.isNull(), F.least(_l(x), _r(x))).alias("a"),
+                F.when(pre.isNull(), F.greatest(_l(x), _r(x))).alias("b"),
+            ))
+        else:
+            entries.append(F.struct(
+                F.lit(k).alias("key"), comparison_level(c).cast("int").alias("level"),
+                F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"),
+            ))
+    long = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    grouped = long.groupBy("key", "level", "a", "b").agg(F.count(F.lit(1)).alias("pairs"))
+    decided = grouped.where(F.col("level").isNotNull()).select("key", "level", "pairs")
+    open_ = grouped.where(F.col("level").isNull()).withColumn("__jw", jaro_winkler_udf("a", "b"))
+    resolved = []
+    for c, k in zip(comparisons, keys):
+        if c.kind in JW_KINDS:
+            resolved.append(open_.where(F.col("key") == k).select("key", level_from_similarity(c, F.col("__jw")).cast("int").alias("level"), "pairs"))
+    out = decided
+    for r in resolved:
+        out = out.unionByName(r)
+    return out.groupBy("key", "level").agg(F.sum("pairs").alias("pairs"))

@@ -186,7 +186,8 @@ def score_preset_pair_sets(spark: SparkSession, data_dir: str, node_df: DataFram
     pairs = blk.block_pairs(node_df, blk.PRESET_RULES)
     tf_cols = sorted({c for m in models for c in scoring.tf_columns_needed(m)})
     extra = ["cluster", "source_dataset"] + tf_cols
-    wide = cmp.with_node_columns(pairs, node_df, cmp.needed_node_columns(comps) + [c for c in extra if c not in cmp.needed_node_columns(comps)])
+    cols = cmp.needed_node_columns(comps) + [c for c in extra if c not in cmp.needed_node_columns(comps)]
+    wide = cmp.with_node_columns(pairs, cmp.with_derived_columns(node_df, cols), cols)
     jw_names = sorted({c.name for c in comps if c.kind in ("name_inversion", "jaro3", "jaro4")})
     from linkforge.functions.similarity import add_jaro_winkler
 

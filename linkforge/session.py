@@ -15,8 +15,40 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Python UDFs are pickled by reference to their module, so workers must be
+    able to import the package.  The package folder is zipped once and added
+    with ``addPyFile``, which Spark copies to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg = os.path.join(PACKAGE_PARENT, "linkforge")
+    fd, path = tempfile.mkstemp(prefix="linkforge-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, PACKAGE_PARENT))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "linkforge") -> SparkSession:
     """A local session tuned for small data: AQE on, UI off, UTC, Arrow on."""
+    current = os.environ.get("PYTHONPATH", "")
+    if PACKAGE_PARENT not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = PACKAGE_PARENT + (os.pathsep + current if current else "")
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
