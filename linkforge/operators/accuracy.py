@@ -23,22 +23,32 @@ def true_pairs(nodes: DataFrame, columns: list[str] = ()) -> DataFrame:
     return j.withColumnRenamed("__cl", "cluster").drop("__cr")
 
 
-def label_table(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Positives: all true pairs (score 1.0); negatives: distinct edges joining different persons (0.0).
-
-    ``edges`` holds distinct unordered node pairs (unique_id_l < unique_id_r).
-    """
-    pos = true_pairs(nodes, ["source_dataset"]).select(
+def positive_labels(nodes: DataFrame) -> DataFrame:
+    """All true pairs with clerical_match_score 1.0."""
+    return true_pairs(nodes, ["source_dataset"]).select(
         "unique_id_l", "source_dataset_l", "unique_id_r", "source_dataset_r", F.lit(1.0).alias("clerical_match_score")
     )
+
+
+def negative_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct edges (unique_id_l < unique_id_r) joining different persons, clerical_match_score 0.0."""
     nd = nodes.select("unique_id", "cluster", "source_dataset")
     e = edges.select("unique_id_l", "unique_id_r")
     e = e.join(nd.select(F.col("unique_id").alias("unique_id_l"), F.col("cluster").alias("cl"), F.col("source_dataset").alias("source_dataset_l")), "unique_id_l")
     e = e.join(nd.select(F.col("unique_id").alias("unique_id_r"), F.col("cluster").alias("cr"), F.col("source_dataset").alias("source_dataset_r")), "unique_id_r")
-    neg = e.where(F.col("cl") != F.col("cr")).select(
+    return e.where(F.col("cl") != F.col("cr")).select(
         "unique_id_l", "source_dataset_l", "unique_id_r", "source_dataset_r", F.lit(0.0).alias("clerical_match_score")
     )
-    return pos.unionByName(neg)
+
+
+def label_table(nodes: DataFrame, edges: DataFrame, positives: DataFrame | None = None) -> DataFrame:
+    """Positives: all true pairs (score 1.0); negatives: distinct edges joining different persons (0.0).
+
+    ``edges`` holds distinct unordered node pairs (unique_id_l < unique_id_r).
+    ``positives`` may pass stored positive labels shared by several edge sets.
+    """
+    pos = positives if positives is not None else positive_labels(nodes)
+    return pos.unionByName(negative_labels(nodes, edges))
 
 
 def scores_with_labels(labels: DataFrame, edge_scores: DataFrame) -> DataFrame:
