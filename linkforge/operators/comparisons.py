@@ -382,7 +382,11 @@ def marginal_level_counts(wide: DataFrame, comparisons: list[Comparison], keys:
                 F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"),
             ))
     long = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    grouped = long.groupBy("key", "level", "a", "b").agg(F.count(F.lit(1)).alias("pairs"))
+    # Stored once: both the decided and the open branches read it, and the pair scan must not run twice.
+    from linkforge.session import checkpoint_dir
+
+    checkpoint_dir(wide.sparkSession)
+    grouped = long.groupBy("key", "level", "a", "b").agg(F.count(F.lit(1)).alias("pairs")).checkpoint(eager=True)
     decided = grouped.where(F.col("level").isNotNull()).select("key", "level", "pairs")
     open_ = grouped.where(F.col("level").isNull()).withColumn("__jw", jaro_winkler_udf("a", "b"))
     resolved = []

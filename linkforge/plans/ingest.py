@@ -13,6 +13,37 @@ from linkforge.sources import layout, tables
 
 log = logging.getLogger(__name__)
 
+# The source table as plain SQL over person_records: distinct rows plus the dob check.
+INGEST_PERSON_RECORDS_SQL = """
+SELECT DISTINCT
+    unique_id, cluster, source_dataset, full_name, dob, gender, occupation, birth_place, postcode, lat, lng,
+    uncorrupted_record, num_corruptions, snapshot_date, recorded_at,
+    coalesce(regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(dob, '%Y-%m-%d') IS NOT NULL, false)
+        AS dob_valid
+FROM person_records
+"""
+
+# The current-record table as plain SQL: newest distinct row per id, with its snapshot count and first snapshot.
+CURRENT_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM person_records),
+v AS (
+    SELECT unique_id, count(DISTINCT snapshot_date) AS version_count, min(snapshot_date) AS first_snapshot
+    FROM d GROUP BY unique_id
+),
+r AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY unique_id
+        ORDER BY snapshot_date DESC, recorded_at DESC, postcode ASC NULLS LAST, occupation ASC NULLS LAST
+    ) AS rn
+    FROM d
+)
+SELECT r.unique_id, cluster, source_dataset, full_name, dob, gender, occupation, birth_place, postcode, lat, lng,
+    uncorrupted_record, num_corruptions, snapshot_date, recorded_at,
+    CAST(v.version_count AS INTEGER) AS version_count, v.first_snapshot
+FROM r JOIN v ON r.unique_id = v.unique_id
+WHERE rn = 1
+"""
+
 
 def ingest_person_records(spark: SparkSession, data_dir: str, output_root: str | None = None, version: str = "v01",
                           run_date: str | None = None) -> DataFrame:

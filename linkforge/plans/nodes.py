@@ -59,6 +59,35 @@ def term_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Nodes as plain SQL: the newest version of each record id.
+NODES_SQL = """
+SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY unique_id
+        ORDER BY snapshot_date DESC NULLS LAST, recorded_at DESC NULLS LAST, postcode ASC NULLS LAST,
+                 occupation ASC NULLS LAST
+    ) AS rn
+    FROM person_records
+) WHERE rn = 1
+"""
+
+# Size and possible within-person pairs of each true person, as plain SQL.
+TRUTH_CLUSTER_SIZES_SQL = f"""
+WITH nodes AS ({NODES_SQL})
+SELECT cluster, count(*) AS gt_cluster_size, CAST(count(*) * (count(*) - 1) / 2 AS BIGINT) AS gt_possible_edges
+FROM nodes GROUP BY cluster
+"""
+
+# Share of true pairs among all node pairs, as plain SQL.
+ESTIMATE_LAMBDA_FROM_TRUTH_SQL = f"""
+WITH sizes AS ({TRUTH_CLUSTER_SIZES_SQL}),
+t AS (SELECT CAST(sum(gt_cluster_size) AS BIGINT) AS node_count, CAST(sum(gt_possible_edges) AS BIGINT) AS true_pairs FROM sizes)
+SELECT node_count, true_pairs, CAST(node_count * (node_count - 1) / 2 AS BIGINT) AS total_pairs,
+    true_pairs / (node_count * (node_count - 1) / 2.0) AS proportion_of_matches
+FROM t
+"""
+
+
 def truth_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and possible within-person pairs of every true person cluster."""
     n = nodes(spark, data_dir, with_alternate_codes=False)
