@@ -7,10 +7,51 @@ from pyspark.sql import functions as F
 
 from linkforge.operators import accuracy as acc
 from linkforge.plans.common import nodes, scored_pairs
+from linkforge.plans.nodes import NODES_SQL
 from linkforge.session import work_dir
 from linkforge.sources import layout, tables
 
 
+# Distinct unordered node pairs of pair_scores with their highest score, as plain SQL.
+SCORED_PAIRS_SQL = f"""
+WITH nodes AS ({NODES_SQL}),
+o AS (
+    SELECT least(unique_id_l, unique_id_r) AS unique_id_l, greatest(unique_id_l, unique_id_r) AS unique_id_r,
+        coalesce(tf_adjusted_match_prob, match_probability) AS score
+    FROM pair_scores
+    WHERE unique_id_l IS NOT NULL AND unique_id_r IS NOT NULL AND unique_id_l <> unique_id_r
+)
+SELECT unique_id_l, unique_id_r, max(score) AS score FROM o
+WHERE unique_id_l IN (SELECT unique_id FROM nodes) AND unique_id_r IN (SELECT unique_id FROM nodes)
+GROUP BY unique_id_l, unique_id_r
+"""
+
+# Scored pairs per 1/100-wide score bin, as plain SQL.
+SCORE_HISTOGRAM_SQL = f"""
+WITH p AS ({SCORED_PAIRS_SQL}),
+b AS (
+    SELECT CAST(least(floor(score * 100), 99) AS INTEGER) AS bin, count(*) AS c
+    FROM p WHERE score IS NOT NULL GROUP BY 1
+),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(100))
+SELECT bins.bin, bins.bin / 100.0 AS bin_low, (bins.bin + 1) / 100.0 AS bin_high, CAST(coalesce(b.c, 0) AS BIGINT) AS pair_count
+FROM bins LEFT JOIN b ON bins.bin = b.bin
+"""
+
+# True pairs (1.0) and scored pairs joining different persons (0.0), as plain SQL.
+LABEL_TABLE_SQL = f"""
+WITH nodes AS ({NODES_SQL}),
+p AS ({SCORED_PAIRS_SQL})
+SELECT l.unique_id AS unique_id_l, l.source_dataset AS source_dataset_l, r.unique_id AS unique_id_r,
+    r.source_dataset AS source_dataset_r, 1.0 AS clerical_match_score
+FROM nodes l JOIN nodes r ON l.cluster = r.cluster AND l.unique_id < r.unique_id
+UNION ALL
+SELECT p.unique_id_l, l.source_dataset, p.unique_id_r, r.source_dataset, 0.0
+FROM p JOIN nodes l ON p.unique_id_l = l.unique_id JOIN nodes r ON p.unique_id_r = r.unique_id
+WHERE l.cluster <> r.cluster
+"""
+
+
 def histogram_of_scores(scores: DataFrame, bins: int = 100) -> DataFrame:
     """Pairs per equal-width score bin; a score of exactly 1 falls in the last bin; empty bins show 0."""
     b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")

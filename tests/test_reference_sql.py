@@ -6,19 +6,22 @@ import duckdb
 import pandas as pd
 import pytest
 
-from linkforge.plans import ingest, nodes
+from linkforge.plans import ingest, nodes, quality
 
 CASES = [
     (ingest.ingest_person_records, ingest.INGEST_PERSON_RECORDS_SQL),
     (ingest.upsert_node_snapshot, ingest.CURRENT_RECORDS_SQL),
     (nodes.truth_cluster_sizes, nodes.TRUTH_CLUSTER_SIZES_SQL),
     (nodes.estimate_lambda_from_truth, nodes.ESTIMATE_LAMBDA_FROM_TRUTH_SQL),
+    (quality.score_histogram, quality.SCORE_HISTOGRAM_SQL),
+    (quality.label_table, quality.LABEL_TABLE_SQL),
 ]
 
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW person_records AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'person_records.parquet')}')")
+    for name in ("person_records", "pair_scores"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     return con.execute(sql).df()
 
 
