@@ -86,16 +86,22 @@ def block_profile(df: DataFrame, keys: list[tuple[str, ...]], top: int = 50, bot
 EXACT_RECOUNT_BELOW = 1000
 
 
-def distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """(column_name, approx_distinct, non_null): HyperLogLog++ estimates, exact for small cardinalities.
-
-    One aggregation computes every column's estimate and non-null count.  A
-    column whose estimate is at most EXACT_RECOUNT_BELOW is recounted exactly
-    by a grouped count, which then has few groups.
+def distinct_counts(df: DataFrame, columns: list[str], lg_k: int = 14) -> DataFrame:
+    """(column_name, approx_distinct, non_null): HyperLogLog estimates, exact for small cardinalities.
+
+    One aggregation builds a DataSketches HLL sketch per column (relative
+    standard error about 1.04 / 2^(lg_k / 2), 0.8 % at lg_k 14; each sketch is
+    one mergeable binary value, so partial sketches combine map-side) and
+    counts non-null values.  A column whose estimate is at most
+    EXACT_RECOUNT_BELOW is recounted exactly by a grouped count, which then
+    has few groups.
     """
     aggs = []
     for c in columns:
-        aggs += [F.approx_count_distinct(F.col(c).cast("string"), rsd).alias(f"d__{c}"), F.count(F.col(c)).alias(f"n__{c}")]
+        aggs += [
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)).alias(f"d__{c}"),
+            F.count(F.col(c)).alias(f"n__{c}"),
+        ]
     row = df.agg(*aggs).first()
     small = [c for c in columns if row[f"d__{c}"] <= EXACT_RECOUNT_BELOW]
     exact = {}
