@@ -366,22 +366,30 @@ def marginal_level_counts(wide: DataFrame, comparisons: list[Comparison], keys:
 
     if any(c.kind in ("place6", "place5") for c in comparisons):
         wide = wide.withColumn("km", haversine_km(F.col("lat_lng_l"), F.col("lat_lng_r")))
-    entries = []
-    for c, k in zip(comparisons, keys):
+    # Levels and value pairs are computed in a projection first and only then
+    # exploded: level expressions nested inside the exploded array make one
+    # very large generated method, which ran about 2.5 times slower.
+    per_pair = []
+    for i, c in enumerate(comparisons):
         if c.kind in JW_KINDS:
             x = NAME_COMPARISONS[c.name]
             pre = level_before_similarity(c)
-            entries.append(F.struct(
-                F.lit(k).alias("key"), pre.cast("int").alias("level"),
-                F.when(pre.isNull(), F.least(_l(x), _r(x))).alias("a"),
-                F.when(pre.isNull(), F.greatest(_l(x), _r(x))).alias("b"),
-            ))
+            per_pair += [
+                pre.cast("int").alias(f"__l{i}"),
+                F.when(pre.isNull(), F.least(_l(x), _r(x))).alias(f"__a{i}"),
+                F.when(pre.isNull(), F.greatest(_l(x), _r(x))).alias(f"__b{i}"),
+            ]
         else:
-            entries.append(F.struct(
-                F.lit(k).alias("key"), comparison_level(c).cast("int").alias("level"),
-                F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"),
-            ))
-    long = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            per_pair += [
+                comparison_level(c).cast("int").alias(f"__l{i}"),
+                F.lit(None).cast("string").alias(f"__a{i}"),
+                F.lit(None).cast("string").alias(f"__b{i}"),
+            ]
+    entries = [
+        F.struct(F.lit(k).alias("key"), F.col(f"__l{i}").alias("level"), F.col(f"__a{i}").alias("a"), F.col(f"__b{i}").alias("b"))
+        for i, k in enumerate(keys)
+    ]
+    long = wide.select(*per_pair).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     # Stored once: both the decided and the open branches read it, and the pair scan must not run twice.
     from linkforge.session import checkpoint_dir
 
@@ -389,11 +397,10 @@ def marginal_level_counts(wide: DataFrame, comparisons: list[Comparison], keys:
     grouped = long.groupBy("key", "level", "a", "b").agg(F.count(F.lit(1)).alias("pairs")).checkpoint(eager=True)
     decided = grouped.where(F.col("level").isNotNull()).select("key", "level", "pairs")
     open_ = grouped.where(F.col("level").isNull()).withColumn("__jw", jaro_winkler_udf("a", "b"))
-    resolved = []
-    for c, k in zip(comparisons, keys):
-        if c.kind in JW_KINDS:
-            resolved.append(open_.where(F.col("key") == k).select("key", level_from_similarity(c, F.col("__jw")).cast("int").alias("level"), "pairs"))
-    out = decided
-    for r in resolved:
-        out = out.unionByName(r)
-    return out.groupBy("key", "level").agg(F.sum("pairs").alias("pairs"))
+    jw_pairs = [(c, k) for c, k in zip(comparisons, keys) if c.kind in JW_KINDS]
+    if not jw_pairs:
+        return decided.groupBy("key", "level").agg(F.sum("pairs").alias("pairs"))
+    # One pass over the open value pairs: the similarity is computed once per row, the level by its key.
+    level = F.coalesce(*[F.when(F.col("key") == k, level_from_similarity(c, F.col("__jw"))) for c, k in jw_pairs])
+    resolved = open_.select("key", level.cast("int").alias("level"), "pairs")
+    return decided.unionByName(resolved).groupBy("key", "level").agg(F.sum("pairs").alias("pairs"))
