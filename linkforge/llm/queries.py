@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.llm.fingerprints import compare_with_edits
+from linkforge.llm.mixing import mix_sources
+from linkforge.llm.packing import pack_documents
 from linkforge.llm.path_dedup import remove_repeated_passages
 from linkforge.llm.suffix_dedup import remove_repeated_bytes
 
@@ -24,3 +29,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(_documents(spark, folder, "text"))
     kept = F.sha2(F.encode("text", "UTF-8"), 256)
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and where each document is read in the flattest mix that repeats no source over twice."""
+    return mix_sources(_documents(spark, folder, "source", "text")).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, with their likeness."""
+    return compare_with_edits(_documents(spark, folder, "text"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_documents(spark, folder, "text"), tokenizer)

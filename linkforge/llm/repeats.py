@@ -14,7 +14,8 @@ Each pass looks only at windows that the pass before left open:
 
 The last pass uses whole windows as grams, so nothing stays open.  Keys that many
 documents share shrink in partial aggregation before they are shuffled, and no
-step gathers the documents of a group.
+step gathers the documents of a group.  Grouped keys are stored before rows are
+joined to them, which lets Spark split the join of a key with very many rows.
 """
 
 from __future__ import annotations
@@ -121,10 +122,12 @@ def later_windows(docs: DataFrame, how: Windows) -> DataFrame:
                 _with_marks(docs, open_docs, "inner").mapInArrow(_runs(how, level, False), _RUN), "open-runs"
             )
             keys = runs.select("gram")
-        shared = keys.groupBy("gram").count().where("count > 1").select("gram")
+        shared = stored(keys.groupBy("gram").count().where("count > 1").select("gram"), "shared-grams")
         runs = stored(runs.join(shared, "gram", "left_semi"), "shared-runs")
         firsts = runs.groupBy("gram", "body").agg(F.min(F.struct("doc", "text_hash", "start", "windows")).alias("at"))
-        kinds = firsts.groupBy("gram").count().where("count > 1").select("gram", F.lit(OPEN).alias("state"))
+        firsts = stored(firsts, "first-runs")
+        kinds = stored(firsts.groupBy("gram").count().where("count > 1").select("gram"), "branching-grams")
+        kinds = kinds.withColumn("state", F.lit(OPEN))
         firsts = firsts.join(kinds, "gram", "left").select("at.*", F.coalesce("state", F.lit(FIRST)).alias("state"))
         marks = (
             runs.select("doc", "text_hash", "start", "windows", F.lit(REPEATED).alias("state"))
