@@ -6,8 +6,9 @@ offsets, so no Python code runs per word or per character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -144,3 +145,36 @@ def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     np.add.at(edges, start, 1)
     np.add.at(edges, end, -1)
     return np.cumsum(edges[:-1]) > 0
+
+
+class WordValues:
+    """Numbers for each word of many texts, worked out once per distinct word.
+
+    ``value`` maps a word to ``width`` numbers.  Up to ``most`` words are remembered.
+    """
+
+    def __init__(self, value: Callable[[str], np.ndarray], width: int, most: int = 1 << 19):
+        self._value, self._width, self._most = value, width, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[int, int] = {}
+        self._table = np.zeros((1 << 12, self._width))
+
+    def of(self, t: Texts, w: Words) -> np.ndarray:
+        codes, sample, word = np.unique(w.codes, return_index=True, return_inverse=True)
+        place = np.fromiter(map(self._known.get, codes.tolist(), repeat(-1)), np.int64, len(codes))
+        new = np.flatnonzero(place < 0)
+        first = len(self._known)
+        while first + len(new) > len(self._table):
+            self._table = np.concatenate([self._table, np.zeros_like(self._table)])
+        raw = t.data.tobytes()
+        for i, k in enumerate(new.tolist(), first):
+            at = sample[k]
+            self._table[i] = self._value(raw[w.start[at] : w.end[at]].decode("utf-8", "replace"))
+        self._known.update(zip(codes[new].tolist(), range(first, first + len(new)), strict=True))
+        place[new] = np.arange(first, first + len(new))
+        values = self._table[place][word]
+        if len(self._known) > self._most:
+            self._forget()
+        return values

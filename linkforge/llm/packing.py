@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,35 @@ from linkforge.llm import grams
 from linkforge.llm.ranks import running_totals
 from linkforge.llm.tables import stored
 
-_MARK = "<|startoftext|>"
-_CACHED_WORDS = 1 << 20
+_MARK = "\x01"
+_CACHED_WORDS = 3 << 19
+
+
+def _parts(t: grams.Texts, w: grams.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with the marks that close them split off: byte spans, and each document's end in parts.
+
+    Only marks after an ASCII letter or digit or a letter from À to ÿ are split off.
+    """
+    data = t.data
+    alone = (data >= 128) | ((data | 32) - 97 < 26) | (data - 48 < 10)
+    stem = np.maximum.accumulate(np.where(alone, np.arange(1, len(data) + 1), 0))[w.end - 1]
+    last = data[stem - 1]
+    accent = (last >= 128) & (data[stem - 2] == 0xC3) & (last != 0x97) & (last != 0xB7)
+    split = (stem > w.start) & (stem < w.end) & ((last < 128) | accent)
+    place = np.arange(len(w.start)) + np.cumsum(split) - split
+    start = np.zeros(len(w.start) + int(split.sum()), np.int64)
+    end = start.copy()
+    start[place], end[place] = w.start, np.where(split, stem, w.end)
+    start[place[split] + 1], end[place[split] + 1] = stem[split], w.end[split]
+    return start, end, np.concatenate([[0], np.cumsum(1 + split)])[w.ends]
 
 
 class WordTokenizer:
     """Token ids of many texts, encoding each distinct word once.
 
-    Fits tokenizers that drop white space and never join characters across it.
-    Known words are kept, up to a fixed number, for the batches that follow.
+    Fits tokenizers that drop white space and never join characters across it, nor
+    letters with the marks after them.  Known words are kept, up to a fixed number,
+    for the batches that follow.
     """
 
     def __init__(self, path: str):
@@ -39,60 +61,72 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_file(path)
-        self._mark = self._model.token_to_id(_MARK)
+        self._mark = self._model.encode(_MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
-        self._codes = np.zeros(0, np.uint64)
+        self._known: dict[int, int] = {}
         self._starts = np.zeros(0, np.int64)
-        self._sizes = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
+        self._used = 0
+
+    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self._encode(words)
+        first = len(self._known)
+        self._known.update(zip(codes.tolist(), range(first, first + len(codes)), strict=True))
+        if len(self._known) >= len(self._starts):
+            self._starts = np.append(self._starts, np.zeros(len(self._known) + 1, np.int64))
+        if self._used + len(ids) > len(self._ids):
+            self._ids = np.append(self._ids, np.zeros(self._used + len(ids), np.uint32))
+        self._starts[first + 1 : len(self._known) + 1] = self._used + np.cumsum(sizes)
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
 
     def _encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words joined, and the number of ids of each word."""
-        if self._mark is None or any("<|" in w for w in new):
+        """Ids of the words joined, and the number of ids of each word.
+
+        The words are encoded as one text with a control character between them.
+        """
+        text = f" {_MARK} ".join(new)
+        if len(self._mark) != 1 or text.count(_MARK) != len(new) - 1:
             each = [e.ids for e in self._model.encode_batch(new, add_special_tokens=False)]
             return np.array([i for ids in each for i in ids], np.uint32), np.array([len(x) for x in each], np.int64)
-        ids = np.array(self._model.encode(_MARK.join(new), add_special_tokens=False).ids, np.uint32)
-        marks = np.flatnonzero(ids == self._mark)
+        ids = np.array(self._model.encode(text, add_special_tokens=False).ids, np.uint32)
+        marks = np.flatnonzero(ids == self._mark[0])
         sizes = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
-        return ids[ids != self._mark], sizes
+        return ids[ids != self._mark[0]], sizes
 
     def ids(self, t: grams.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents joined, and each document's end."""
-        w = grams.words(t)
-        codes, sample, word = np.unique(w.codes, return_index=True, return_inverse=True)
-        place = np.searchsorted(self._codes, codes)
-        known = np.zeros(len(codes), bool)
-        inside = place < len(self._codes)
-        known[inside] = self._codes[place[inside]] == codes[inside]
-        if not known.all():
-            raw = t.data.tobytes()
-            pick = sample[~known]
-            new = [raw[a:b].decode("utf-8", "replace") for a, b in zip(w.start[pick], w.end[pick], strict=True)]
-            ids, sizes = self._encode(new)
-            starts = len(self._ids) + np.cumsum(sizes) - sizes
-            merged = np.concatenate([self._codes, codes[~known]])
-            order = np.argsort(merged, kind="stable")
-            self._codes = merged[order]
-            self._starts = np.concatenate([self._starts, starts])[order]
-            self._sizes = np.concatenate([self._sizes, sizes])[order]
-            self._ids = np.concatenate([self._ids, ids])
-            place = np.searchsorted(self._codes, codes)
-        start, size = self._starts[place][word], self._sizes[place][word]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        at = np.repeat(start - ends[:-1], size) + np.arange(ends[-1])
-        out = self._ids[at], ends[w.ends]
-        if len(self._codes) > _CACHED_WORDS:
+        starts, stops, doc_ends = _parts(t, grams.words(t))
+        codes = grams.Sequence(grams.BYTE_CODES[t.data]).spans(starts, stops)
+        codes, sample, word = np.unique(codes, return_index=True, return_inverse=True)
+        place = np.fromiter(map(self._known.get, codes.tolist(), repeat(-1)), np.int64, len(codes))
+        new = place < 0
+        if new.any():
+            raw, first = t.data.tobytes(), len(self._known)
+            spans = zip(starts[sample[new]].tolist(), stops[sample[new]].tolist(), strict=True)
+            self._learn(codes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+            place[new] = np.arange(first, len(self._known))
+        start, end = self._starts[place][word], self._starts[place + 1][word]
+        ends = np.concatenate([[0], np.cumsum(end - start)])
+        out = self._ids[np.repeat(start - ends[:-1], end - start) + np.arange(ends[-1])], ends[doc_ends]
+        if len(self._known) > _CACHED_WORDS:
             self._forget()
         return out
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Each document's ids, closed by ``end_id``, cut into pieces of at most ``length``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = WordTokenizer(tokenizer)
+        model = _tokenizer(tokenizer)
         for batch in batches:
             for t in grams.texts(batch.column(1)):
                 ids, ends = model.ids(t)

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.llm.fingerprints import compare_with_edits
+from linkforge.llm.importance import resample_by_importance
+from linkforge.llm.language import identify_languages, train_language_model
 from linkforge.llm.mixing import mix_sources
+from linkforge.llm.ngram_join import similar_classes
 from linkforge.llm.packing import pack_documents
 from linkforge.llm.path_dedup import remove_repeated_passages
 from linkforge.llm.suffix_dedup import remove_repeated_bytes
+from linkforge.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from linkforge.llm.vector_search import nearest_vectors
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -45,3 +50,52 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(_documents(spark, folder, "text"), tokenizer)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    classes = similar_classes(_documents(spark, folder, "text"))
+    return classes.select(F.col("doc").alias("doc_id"), "class_id", "links")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three of four folds."""
+    docs = _documents(spark, folder, "text", "lang")
+    model = train_language_model(docs.where(_fold(4) != 2))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model learned from the labelled documents of two of three folds."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(_fold(3) != 1)
+    labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(2000)
+    sample = sample.unionByName(labels.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(6000))
+    return train_toxicity_model(_documents(spark, folder, "text").join(F.broadcast(sample), "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, and the sentences that cause it."""
+    found = score_toxicity(_documents(spark, folder, "text"), toxicity_model(spark, folder))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted", "toxic_sentences")
+
+
+def resampled_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents, drawn by how well a model of good texts explains them."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    good = F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(20_000))
+    docs = _documents(spark, folder, "text")
+    found = resample_by_importance(docs, docs.join(good, "doc_id").select("text").dropna())
+    return found.select("doc_id", "log_ratio", "quality", "drawn")

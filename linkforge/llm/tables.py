@@ -10,6 +10,8 @@ from linkforge.session import work_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_NO_ID = -(1 << 63)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the shared work folder and read them back.
@@ -37,12 +39,13 @@ def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     Packing keeps the caller's column names apart from those of an operator.
     ``doc`` and ``text_hash`` together name a row; rows that repeat in full are
-    one document delivered several times.  A null text is empty.
+    one document delivered several times.  A null text is empty,
+    and rows without an id come before all others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     return docs.select(
-        F.col(id_col).cast("long").alias("doc"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
         F.struct(*others).alias("rest"),
