@@ -5,10 +5,10 @@ of their MinHash values become candidates.  A pair's MinHash values are compared
 at a time, and the pair is dropped as soon as it is very unlikely to reach the
 threshold.  Pairs that remain are checked on their full shingle sets.
 
-Members of a band are compared with its first member, not with one another.  Jaccard
-distance obeys the triangle inequality, so only members that this leaves in different
-groups, at a similar distance from the first, can still be alike; those pairs are then
-compared as well.
+Members of a band are compared with its first member, not with one another.  Two
+members that are alike although neither is like the first must share shingles that the
+first lacks.  So the MinHash values in which members differ from the first make new
+bands, and what they bring together is compared in the same way.
 """
 
 from __future__ import annotations
@@ -86,7 +86,11 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE, step: int = ST
 
 
 def _likely(pairs: DataFrame, minima: DataFrame, threshold: float) -> DataFrame:
-    """Pairs with ``open`` (may reach the threshold) and ``estimate`` (share of equal values when judged)."""
+    """Pairs with ``open`` (may reach the threshold) and ``own``.
+
+    ``own`` has a key for each value in which ``b`` differs from ``a``.  A member far from
+    ``a`` shares many such values with any text like it, so a third of them will do.
+    """
     needed = least_matches(threshold)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,19 +99,31 @@ def _likely(pairs: DataFrame, minima: DataFrame, threshold: float) -> DataFrame:
                 continue
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, _HASHES) for i in (2, 3))
             alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-            estimate = np.zeros(len(a))
             for n, least in needed.items():
                 part = slice(n - STEP, n)
                 matches[alive] += (a[alive, part] == b[alive, part]).sum(axis=1)
-                estimate[alive] = matches[alive] / n
                 alive = alive[matches[alive] >= least]
             is_open = np.zeros(len(a), bool)
             is_open[alive] = True
-            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "open": is_open, "estimate": estimate})
+            same = a == b
+            novel = ~same & ((same.mean(axis=1) >= threshold - 0.3)[:, None] | (np.arange(_HASHES) % 3 == 0))
+            row, place = np.nonzero(novel)
+            of = batch.column(0).field("text_hash").to_numpy(zero_copy_only=False).view(np.uint64)
+            keys = grams.mix(of[row] ^ grams.mix(b[row, place].astype(np.uint64) * np.uint64(_HASHES) + place.astype(np.uint64)))
+            ends = np.concatenate([[0], np.cumsum(novel.sum(axis=1))]).astype(np.int32)
+            own = pa.ListArray.from_arrays(ends, keys.view(np.int64))
+            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "open": is_open, "own": own})
 
     with_a = pairs.join(minima.select(F.col("node").alias("a"), F.col("minima").alias("of_a")), "a")
     both = with_a.join(minima.select(F.col("node").alias("b"), F.col("minima").alias("of_b")), "b")
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, f"a {_NODE}, b {_NODE}, open boolean, estimate double")
+    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, f"a {_NODE}, b {_NODE}, open boolean, own array<bigint>")
+
+
+def _with_first(keyed: DataFrame) -> DataFrame:
+    """Each ``node`` (``b``) with the first node (``a``) that has the same ``band``."""
+    first = keyed.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = keyed.join(stored(first, "shared-bands"), "band").where("node != a")
+    return stored(members.select("a", F.col("node").alias("b")).distinct(), "band-pairs")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -156,15 +172,16 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     first = signed.select(F.struct("doc", "text_hash").alias("node"), "minima", "bands")
     first = stored(first.join(classes.select("node"), "node").dropDuplicates(["node"]), "class-signatures")
 
-    keyed = first.select("node", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(keyed.join(stored(shared.drop("n"), "shared-bands"), "band"), "band-members")
-
-    pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    judged = stored(_likely(pairs, first, threshold), "judged-pairs")
+    judged = stored(_likely(_with_first(first.select("node", F.explode("bands").alias("band"))), first, threshold), "judged")
     links = stored(_verified(judged.where("open").select("a", "b"), texts, threshold), "links")
-    more = stored(_verified(_missed(members, judged, links, first, threshold), texts, threshold), "more-links")
-    links = links.unionByName(more)
+    groups = stored(connected_components(links, "a", "b"), "first-groups")
+    apart = _with_first(judged.select(F.col("b").alias("node"), F.explode("own").alias("band")))
+    for side in ("a", "b"):
+        group = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        apart = apart.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+    apart = stored(apart.where("group_a != group_b").select("a", "b"), "pairs-apart")
+    more = stored(_likely(apart, first, threshold).where("open").select("a", "b"), "more-pairs")
+    links = stored(links.unionByName(_verified(more, texts, threshold)), "all-links")
 
     groups = connected_components(links, "a", "b")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
@@ -175,34 +192,6 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     ).distinct()
 
 
-def _missed(members: DataFrame, judged: DataFrame, links: DataFrame, minima: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs of the same band that the comparison with its first member left apart.
-
-    With d the largest distance of a link, two linked texts differ by at most d in
-    their distance from the first member.  ``ring`` is 0 for those linked to it, 1 for
-    those within about 2d of it and 2 for the rest, so rings 0 and 2 never meet.
-    """
-    groups = stored(connected_components(links, "a", "b"), "first-groups")
-    near = links.select(F.col("a").alias("first"), "b", F.lit(0).alias("linked"))
-    seen = judged.withColumnRenamed("a", "first").join(near, ["first", "b"], "left")
-    margin = 2 * threshold - 1 - 0.2
-    ring = F.when(F.col("linked") == 0, 0).when(F.col("open") | (F.col("estimate") >= margin), 1).otherwise(2)
-    seen = seen.select("first", F.col("b").alias("node"), ring.alias("ring"))
-    placed = members.join(seen, ["first", "node"], "left").join(groups, "node", "left")
-    placed = placed.select(
-        "band", "node", F.coalesce("ring", F.lit(0)).alias("ring"), F.coalesce("component", "node").alias("group")
-    )
-    split = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
-    placed = stored(placed.join(stored(split.select("band"), "split-bands"), "band", "left_semi"), "split-members")
-    own = placed.where("ring > 0").select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "ring", "group")])
-    apart = (F.col("group") != F.col("group_b")) & (F.col("ring") + 1 >= F.col("ring_b"))
-    once = (F.col("ring") < F.col("ring_b")) | (F.col("node") < F.col("node_b"))
-    pairs = placed.join(own, "band").where(apart & once & (F.col("ring") <= F.col("ring_b")))
-    pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    pairs = pairs.join(judged.select("a", "b"), ["a", "b"], "left_anti")
-    return stored(_likely(pairs, minima, threshold).where("open").select("a", "b"), "missed-pairs")
-
-
 def without_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that come first in their class of similar texts, with their columns."""
     classes = similar_classes(docs, threshold, id_col, text_col)
