@@ -60,13 +60,13 @@ def _common(a: Column, b: Column) -> tuple[Column, Column, Column]:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of the shingles behind two sketches."""
     x, y, both = _common(a, b)
-    return F.coalesce(both / (x + y - both), F.lit(0.0))
+    return F.coalesce(F.try_divide(both, x + y - both), F.lit(0.0))
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the shingles behind ``a`` that are also behind ``b``."""
     x, _, both = _common(a, b)
-    return F.coalesce(both / x, F.lit(0.0))
+    return F.coalesce(F.try_divide(both, x), F.lit(0.0))
 
 
 def as_text(hashes: Column) -> Column:
@@ -116,14 +116,14 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.struct("doc", "text_hash").alias("of"),
         F.floor(F.col("chars") / 4).cast("int").alias("take"),
     )
-    tails = texts.dropDuplicates(["doc", "text_hash"]).join(before.hint("shuffle_hash"), ["doc", "text_hash"])
+    tails = texts.join(before.hint("shuffle_hash"), ["doc", "text_hash"])
     tails = tails.select(
         "of.doc",
         "of.text_hash",
         "take",
         F.substring("text", F.lit(1), F.col("take")).alias("tail"),
         F.col("sketch").alias("next_sketch"),
-    )
+    ).dropDuplicates(["doc", "text_hash"])
     both = texts.join(tails.hint("shuffle_hash"), ["doc", "text_hash"])
     chars = F.char_length("text")
     edited = F.concat(F.substring("text", F.lit(1), chars - F.col("take")), "tail")
