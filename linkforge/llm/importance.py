@@ -88,7 +88,7 @@ def resample_by_importance(
         for batch in batches:
             for t in grams.texts(batch.column(2)):
                 bucket, doc = _buckets(t)
-                total = np.bincount(doc, ratio[bucket], len(t.ends))
+                total = np.bincount(doc, ratio[bucket], len(t.ends)).astype(float)
                 mean = total / np.maximum(np.bincount(doc, minlength=len(t.ends)), 1)
                 kept = {c: batch.column(i).slice(t.first, len(t.ends)) for i, c in enumerate(batch.schema.names)}
                 yield pa.record_batch({**kept, "log_ratio": total, "quality": 1 / (1 + np.exp(-mean))})

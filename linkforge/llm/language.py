@@ -60,6 +60,8 @@ def _log_shares(counts: dict[str, Counter], least: int) -> dict[str, np.ndarray]
     """Log frequencies in each language, relative to their mean, of what occurs ``least`` times or more."""
     total = sum(counts.values(), Counter())
     known = [x for x, n in total.items() if n >= least]
+    if not known:
+        return {}
     table = np.array([[c[x] for c in counts.values()] for x in known], float).reshape(len(known), len(counts))
     table = np.log((table + 0.5) / (table.sum(axis=0) + 1))
     return dict(zip(known, table - table.mean(axis=1, keepdims=True), strict=True))

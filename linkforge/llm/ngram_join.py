@@ -174,14 +174,10 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
 
     judged = stored(_likely(_with_first(first.select("node", F.explode("bands").alias("band"))), first, threshold), "judged")
     links = stored(_verified(judged.where("open").select("a", "b"), texts, threshold), "links")
-    groups = stored(connected_components(links, "a", "b"), "first-groups")
     apart = _with_first(judged.select(F.col("b").alias("node"), F.explode("own").alias("band")))
-    for side in ("a", "b"):
-        group = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        apart = apart.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    apart = stored(apart.where("group_a != group_b").select("a", "b"), "pairs-apart")
     more = stored(_likely(apart, first, threshold).where("open").select("a", "b"), "more-pairs")
-    links = stored(links.unionByName(_verified(more, texts, threshold)), "all-links")
+    links = links.unionByName(_verified(more, texts, threshold)).dropDuplicates(["a", "b"])
+    links = stored(links, "all-links")
 
     groups = connected_components(links, "a", "b")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
