@@ -141,7 +141,7 @@ def cluster_truth_flags(counts: DataFrame) -> DataFrame:
         F.sum(F.col("nodes_in_both") * F.col("nodes_in_both")).alias("sq"),
         F.max("gt_cluster_size").alias("gt_max"),
         F.max(F.col("gt_cluster_size") - F.col("nodes_in_both")).alias("missing_max"),
-        F.product("nodes_in_both").alias("prod"),
+        F.collect_list(F.when(F.col("nodes_in_both") > 1, F.col("nodes_in_both"))).alias("parts"),
     )
     one = F.col("k") == 1
     return agg.select(
@@ -153,7 +153,8 @@ def cluster_truth_flags(counts: DataFrame) -> DataFrame:
         (one & (F.col("n") < F.col("gt_max"))).alias("contains_false_negatives"),
         (F.col("missing_max") > 0).alias("has_missing_nodes"),
         ((F.col("n") * F.col("n") - F.col("sq")) / 2).cast("long").alias("num_false_positive_edges"),
-        F.round(F.col("prod")).cast("long").alias("num_false_positive_edges_product"),
+        # Exact; null where the product does not fit a bigint.
+        F.aggregate("parts", F.lit(1).cast("long"), lambda p, n: F.try_multiply(p, n)).alias("num_false_positive_edges_product"),
     )
 
 

@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkforge.operators.pairs import possible_pairs
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -184,7 +186,7 @@ def rule_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
             nn = reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in cols])
             counts = nodes.where(nn).groupBy(*cols).count()
             agg = counts.agg(
-                F.sum(F.col("count") * (F.col("count") - 1) / 2).cast("long").alias("pairs_meeting"),
+                F.sum(possible_pairs(F.col("count"))).alias("pairs_meeting"),
                 F.max("count").cast("long").alias("largest_block"),
             )
         else:
@@ -201,7 +203,7 @@ def rule_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
             agg = joined.agg(
                 F.sum(
                     F.when(F.col("k0") < F.col("k1"), F.col("count") * F.col("count_r"))
-                    .when(F.col("k0") == F.col("k1"), F.col("count") * (F.col("count") - 1) / 2)
+                    .when(F.col("k0") == F.col("k1"), possible_pairs(F.col("count")))
                     .otherwise(0)
                 ).cast("long").alias("pairs_meeting"),
                 F.max(F.col("count") * F.col("count_r")).cast("long").alias("largest_block"),

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkforge.operators.pairs import possible_pairs
 from linkforge.operators.components import nested_components
 
 # Clustering thresholds on edge probability, from lowest to highest, and their column names.
@@ -115,7 +116,7 @@ def size_distribution(clusters: DataFrame, names: list[str] = THRESHOLD_NAMES, t
 def pairwise_precision_recall(clusters: DataFrame, names: list[str] = THRESHOLD_NAMES, truth_column: str = "cluster") -> DataFrame:
     """Pairwise precision, recall and F1 per threshold, from group counts (no pair enumeration)."""
     def pairs(c):
-        return F.sum(F.col(c) * (F.col(c) - 1) / 2).cast("long")
+        return F.sum(possible_pairs(F.col(c)))
 
     true_pairs = clusters.groupBy(truth_column).agg(F.count(F.lit(1)).alias("n")).agg(pairs("n").alias("true_pairs"))
     long = long_clusters(clusters, names).join(clusters.select("unique_id", F.col(truth_column).alias("__t")), "unique_id")

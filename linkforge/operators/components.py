@@ -47,16 +47,6 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """Every edge (a, b), a > b, points at a root and every child has one parent."""
-    parents = e.select(F.col("b").alias("p")).distinct()
-    children = e.select(F.col("a").alias("c"))
-    if children.join(parents, children["c"] == parents["p"], "left_semi").limit(1).count() > 0:
-        return False
-    stats = e.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("a").alias("d")).collect()[0]
-    return stats["n"] == stats["d"]
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id of its component.
 
@@ -65,11 +55,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint(eager=True)
+    before = None
     for _ in range(max_rounds):
-        e = _large_star(e).checkpoint(eager=True)
-        if _is_star_forest(e):
+        # Both steps leave a set of stars as it is, so an unchanged edge set is the end.
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-        e = _small_star(e).checkpoint(eager=True)
+        before = now
     else:
         raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))

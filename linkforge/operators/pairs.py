@@ -75,3 +75,8 @@ def with_node_columns(pairs: DataFrame, nodes: DataFrame, columns: list[str],
 def unordered_pairs(df: DataFrame) -> DataFrame:
     """Distinct (unique_id_l, unique_id_r) with l < r from any pair table."""
     return oriented(df.select("unique_id_l", "unique_id_r")).distinct()
+
+
+def possible_pairs(n: Column) -> Column:
+    """Unordered pairs among n things, in whole numbers so that large counts stay exact."""
+    return F.shiftright(n, 1) * (n - 1 + n % 2)

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkforge.operators.pairs import possible_pairs
+
 # Hash buckets per column for the two-step top/bottom ranking.
 RANK_BUCKETS = 64
 
@@ -73,7 +75,7 @@ def block_profile(df: DataFrame, keys: list[tuple[str, ...]], top: int = 50, bot
         ))
     long = reduce(lambda a, b: a.unionByName(b), parts)
     sizes = long.groupBy("key_name", "value").agg(F.count(F.lit(1)).alias("block_size"))
-    sizes = sizes.withColumn("block_pairs", (F.col("block_size") * (F.col("block_size") - 1) / 2).cast("long"))
+    sizes = sizes.withColumn("block_pairs", possible_pairs(F.col("block_size")))
     totals = sizes.groupBy("key_name").agg(F.sum("block_pairs").cast("long").alias("total_pairs"))
     kept = top_and_bottom(sizes, "key_name", "block_size", top, bottom).join(F.broadcast(totals), "key_name")
     return kept.select(
@@ -82,19 +84,13 @@ def block_profile(df: DataFrame, keys: list[tuple[str, ...]], top: int = 50, bot
     )
 
 
-# Estimates at or below this are recounted exactly; the recount's groups are then small.
-EXACT_RECOUNT_BELOW = 1000
-
-
 def distinct_counts(df: DataFrame, columns: list[str], lg_k: int = 14) -> DataFrame:
-    """(column_name, approx_distinct, non_null): HyperLogLog estimates, exact for small cardinalities.
+    """(column_name, approx_distinct, non_null): HyperLogLog estimates and exact counts.
 
     One aggregation builds a DataSketches HLL sketch per column (relative
     standard error about 1.04 / 2^(lg_k / 2), 0.8 % at lg_k 14; each sketch is
     one mergeable binary value, so partial sketches combine map-side) and
-    counts non-null values.  A column whose estimate is at most
-    EXACT_RECOUNT_BELOW is recounted exactly by a grouped count, which then
-    has few groups.
+    counts non-null values.
     """
     aggs = []
     for c in columns:
@@ -103,12 +99,7 @@ def distinct_counts(df: DataFrame, columns: list[str], lg_k: int = 14) -> DataFr
             F.count(F.col(c)).alias(f"n__{c}"),
         ]
     row = df.agg(*aggs).first()
-    small = [c for c in columns if row[f"d__{c}"] <= EXACT_RECOUNT_BELOW]
-    exact = {}
-    if small:
-        counted = long_values(df, small).distinct().groupBy("column_name").count().collect()
-        exact = {r["column_name"]: r["count"] for r in counted}
-    rows = [(c, int(exact.get(c, 0) if c in small else row[f"d__{c}"]), int(row[f"n__{c}"])) for c in columns]
+    rows = [(c, int(row[f"d__{c}"]), int(row[f"n__{c}"])) for c in columns]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint, non_null bigint")
 
 

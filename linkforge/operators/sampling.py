@@ -72,10 +72,6 @@ def _pairs_for_rows(n: int, p: float, seed: int):
     return gen
 
 
-# Largest node table joined to sampled pairs by broadcast; beyond it the join shuffles.
-BROADCAST_NODE_ROWS = 250_000
-
-
 def random_index_pairs(ids: DataFrame, target_rows: float = 1e8, seed: int = 42, column: str = "unique_id",
                        slices: int | None = None) -> tuple[DataFrame, DataFrame, int]:
     """(pairs of indexes i < j, the (idx, unique_id) table, n) of a Bernoulli sample of all pairs."""
@@ -92,16 +88,10 @@ def random_index_pairs(ids: DataFrame, target_rows: float = 1e8, seed: int = 42,
     return rows.mapInPandas(_pairs_for_rows(n, p, seed), PAIR_INDEX_SCHEMA), idx, n
 
 
-def attach_by_index(pairs: DataFrame, indexed: DataFrame, n: int, columns: list[str]) -> DataFrame:
-    """Widen index pairs with ``<c>_l``/``<c>_r`` of the indexed node table.
-
-    The node side is broadcast only when its row count is at most
-    BROADCAST_NODE_ROWS; larger node tables are joined by shuffle.
-    """
+def attach_by_index(pairs: DataFrame, indexed: DataFrame, columns: list[str]) -> DataFrame:
+    """Widen index pairs with ``<c>_l``/``<c>_r`` of the indexed node table."""
     left = indexed.select(F.col("idx").alias("i"), *[F.col(c).alias(f"{c}_l") for c in columns])
     right = indexed.select(F.col("idx").alias("j"), *[F.col(c).alias(f"{c}_r") for c in columns])
-    if n <= BROADCAST_NODE_ROWS:
-        left, right = F.broadcast(left), F.broadcast(right)
     return pairs.join(left, "i").join(right, "j").drop("i", "j")
 
 
@@ -109,10 +99,5 @@ def random_pairs(ids: DataFrame, target_rows: float = 1e8, seed: int = 42, colum
                  slices: int | None = None) -> DataFrame:
     """Bernoulli sample of all unordered pairs of distinct ids, expected size min(target, T)."""
     pairs, idx, n = random_index_pairs(ids, target_rows, seed, column, slices)
-    w = attach_by_index(pairs, idx, n, ["unique_id"])
+    w = attach_by_index(pairs, idx, ["unique_id"])
     return w.select("unique_id_l", "unique_id_r")
-
-
-def sample_fraction(n: int, target_rows: float) -> float:
-    total = n * (n - 1) / 2
-    return 1.0 if total <= target_rows else target_rows / total

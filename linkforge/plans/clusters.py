@@ -12,7 +12,7 @@ from linkforge.operators import clusters as cl
 from linkforge.operators.components import connected_components
 from linkforge.plans.common import nodes, scored_pairs
 from linkforge.session import work_dir
-from linkforge.sources import layout
+from linkforge.sources import layout, tables
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,13 @@ def edges_for_clustering(spark: SparkSession, data_dir: str, node_df: DataFrame
     return scored_pairs(spark, data_dir, n).select("unique_id_l", "unique_id_r", "score")
 
 
-def cluster_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster table of the folder's nodes and scored edges, written as Parquet once per session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    path = _CLUSTER_TABLES.get(key) if output_dir is None else None
+def cluster_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None, rerun: bool = False) -> DataFrame:
+    """Cluster table of the folder's nodes and scored edges, written as Parquet.
+
+    A session uses a stored table again until its inputs change or ``rerun`` asks for a new one.
+    """
+    key = tables.version(spark, data_dir, "person_records", "pair_scores")
+    path = _CLUSTER_TABLES.get(key) if output_dir is None and not rerun else None
     if path is None:
         n = nodes(spark, data_dir)
         table = cl.cluster_table(n, edges_for_clustering(spark, data_dir, n))
@@ -45,7 +48,7 @@ def cluster_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def cluster_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node with its component id at each of the seven thresholds."""
-    return cluster_nodes(spark, data_dir)
+    return cluster_nodes(spark, data_dir, rerun=True)
 
 
 def connected_components_single_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -16,11 +16,11 @@ _NODE_TABLES: dict[tuple, str] = {}
 def nodes(spark: SparkSession, data_dir: str, with_alternate_codes: bool = True) -> DataFrame:
     """Standardised nodes of the person records in ``data_dir``.
 
-    The node table is written once per session and folder to the work area
-    and read back, so the phonetic-code UDF runs once and every self-join of
-    a blocking job scans stored Parquet.
+    The node table is written to the work area and read back, so the
+    phonetic-code UDF runs once and every self-join of a blocking job scans
+    stored Parquet.  A session uses it again until the person records change.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = tables.version(spark, data_dir, "person_records")
     path = _NODE_TABLES.get(key)
     if path is None:
         from linkforge.session import work_dir

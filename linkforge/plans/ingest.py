@@ -51,8 +51,8 @@ def ingest_person_records(spark: SparkSession, data_dir: str, output_root: str |
 
     The source table is Parquet partitioned by snapshot_date; only the
     delivered partitions are replaced, so a rerun after a stop rewrites the
-    same partitions with the same rows.  Rows with an invalid dob also go to
-    a quarantine table.
+    same partitions with the same rows.  The quarantine table is made
+    anew from all stored rows with an invalid dob, so corrected ones leave it.
     """
     layout.check_version(version)
     if run_date is not None:
@@ -62,7 +62,7 @@ def ingest_person_records(spark: SparkSession, data_dir: str, output_root: str |
     out = snap.with_dob_valid(records.distinct())
     cols = out.columns
     stored = layout.write_table(out, f"{root}/person_records", partition_by=["snapshot_date"]).select(*cols)
-    layout.write_table(stored.where(~F.col("dob_valid")), f"{root}/person_records_quarantine", partition_by=["snapshot_date"])
+    layout.write_table(stored.where(~F.col("dob_valid")), f"{root}/person_records_quarantine", ["snapshot_date"], whole=True)
     counts = stored.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("dob_valid")).alias("bad")).first()
     log.info("ingest: %d input rows, %d stored rows, %d with invalid dob", records.count(), counts["n"], counts["bad"])
     return stored

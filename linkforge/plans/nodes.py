@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.operators.pairs import possible_pairs
 from linkforge.functions.phonetic import phonetic_lookup
 from linkforge.functions.similarity import qgrams
 from linkforge.operators.standardise import node_table, standardise_nodes as build_nodes
@@ -92,7 +93,7 @@ def truth_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and possible within-person pairs of every true person cluster."""
     n = nodes(spark, data_dir, with_alternate_codes=False)
     return n.groupBy("cluster").agg(F.count(F.lit(1)).alias("gt_cluster_size")).select(
-        "cluster", "gt_cluster_size", (F.col("gt_cluster_size") * (F.col("gt_cluster_size") - 1) / 2).cast("long").alias("gt_possible_edges")
+        "cluster", "gt_cluster_size", possible_pairs(F.col("gt_cluster_size")).alias("gt_possible_edges")
     )
 
 
@@ -102,7 +103,7 @@ def estimate_lambda_from_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = sizes.agg(F.sum("gt_cluster_size").cast("long").alias("node_count"), F.sum("gt_possible_edges").cast("long").alias("true_pairs"))
     return agg.select(
         "node_count", "true_pairs",
-        (F.col("node_count") * (F.col("node_count") - 1) / 2).cast("long").alias("total_pairs"),
+        possible_pairs(F.col("node_count")).alias("total_pairs"),
     ).select(
         "node_count", "true_pairs", "total_pairs",
         F.try_divide(F.col("true_pairs").cast("double"), F.col("total_pairs").cast("double")).alias("proportion_of_matches"),

@@ -51,14 +51,16 @@ def write_leaf(df: DataFrame, root: str, version: str, snapshot_date: str) -> st
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write Parquet (replacing only the written partitions when partitioned) and read it back.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, whole: bool = False) -> DataFrame:
+    """Write Parquet and read it back.
+
+    A partitioned table keeps the partitions that get no new rows, unless ``whole`` replaces them all.
 
     Reading back cuts the lineage: later steps start from the stored table.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
     # The written schema keeps partition columns at their own type instead of an inferred one.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -148,3 +148,15 @@ def match_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_priors")
+
+
+def version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """A key that changes whenever a file of the named tables is added, replaced or removed."""
+    files = []
+    for name in names:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+        while found.hasNext():
+            f = found.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return spark.sparkContext.applicationId, tuple(sorted(files))
