@@ -82,7 +82,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(_fold(3) != 1)
     labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(2000)
-    sample = sample.unionByName(labels.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(6000))
+    sample = sample.unionByName(labels.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(4000))
     return train_toxicity_model(_documents(spark, folder, "text").join(F.broadcast(sample), "doc_id"))
 
 

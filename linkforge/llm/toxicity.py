@@ -27,7 +27,7 @@ _SIZE = 5
 _STEPS = 400
 
 
-@lru_cache(1 << 18)
+@lru_cache(1 << 14)
 def _features(word: str) -> frozenset[str]:
     """Character grams of the letters in a word; a short word is one gram."""
     found = set()
@@ -58,16 +58,16 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    labelled: DataFrame, documents: int = 8000, features: int = 4000, label_col: str = "toxic", text_col: str = "text"
+    labelled: DataFrame, documents: int = 6000, features: int = 4000, label_col: str = "toxic", text_col: str = "text"
 ) -> ToxicityModel:
-    """Fit a model on at most ``documents`` labelled texts, a quarter of them toxic if there are as many.
+    """Fit a model on at most ``documents`` labelled texts, a third of them toxic if there are as many.
 
     ``features`` bounds the character grams with a weight: those most unevenly spread
     over the two labels.
     """
     rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text")).dropna()
     sample = []
-    for toxic, share in ((1, 4), (0, 1)):
+    for toxic, share in ((1, 3), (0, 1)):
         some = rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("text")).limit(documents // share - len(sample))
         sample += some.collect()
     if len({r["toxic"] for r in sample}) < 2:
@@ -75,7 +75,9 @@ def train_toxicity_model(
     label = np.array([r["toxic"] for r in sample])
     seen = (Counter(), Counter())
     for r in sample:
-        seen[r["toxic"]].update(set().union(*map(_features, set(r["text"].split()))))
+        found = set().union(*map(_features, set(r["text"].split())))
+        # Toxic texts come first; of clean ones, only grams that those have matter.
+        seen[r["toxic"]].update(found if r["toxic"] else found & seen[1].keys())
     size = np.bincount(label)
     ratio = {f: np.log((n + 0.5) / size[1]) - np.log((seen[0][f] + 0.5) / size[0]) for f, n in seen[1].items() if n >= 3}
     chosen = sorted(ratio, key=lambda f: (-ratio[f] * seen[1][f] ** 0.5, f))[:features]
