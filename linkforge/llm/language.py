@@ -91,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     and so is every text if the model was trained on nothing.  Of languages that tie, the
     first by name is returned.  Repeated rows and rows without an id are scored like others.
     """
-    known = grams.WordValues(model.score, len(model.languages) + 1)
+    known = grams.WordValues(model.score, len(model.languages) + 1, most=1 << 20)
     names = np.array([*model.languages, UNKNOWN])
     rows = packed(docs, id_col, text_col).select("text", "rest")
 
