@@ -68,9 +68,13 @@ def _log_shares(counts: dict[str, Counter], least: int) -> dict[str, np.ndarray]
 
 
 def train_language_model(labelled: DataFrame, documents: int = 2000, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Fit a model on a random sample of at most ``documents`` labelled texts."""
+    """Fit a model on a random sample of at most ``documents`` different labelled texts."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(documents).collect()
+    rows = rows.withColumn("hash", F.xxhash64("text", "lang"))
+    # Only about twice the sample passes the hash, however many partitions hold the rows.
+    share = 2 * documents / max(documents, rows.agg(F.approx_count_distinct("hash")).first()[0])
+    near = rows.where(F.shiftrightunsigned("hash", 11) < F.lit(share * 2.0**53)).distinct()
+    sample = near.orderBy("hash").limit(documents).collect()
     words: dict[str, Counter] = defaultdict(Counter)
     for r in sample:
         words[r["lang"]].update(LETTERS.findall(r["text"].lower()))
