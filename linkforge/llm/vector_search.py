@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROWS = 8192
-_QUERIES = 2048
+_QUERIES = 1 << 14
 _STEP = 8
 _LARGEST = 1 << 24
 
