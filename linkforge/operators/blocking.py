@@ -85,6 +85,20 @@ PRESET_RULES: list[Rule] = [
     Rule.same("forename1_dm", "surname_dm", "dob_year"),
 ]
 
+# Wide rule set for scoring with the trained preset models.
+WIDE_RULES: list[Rule] = [
+    *[Rule.same("postcode", c) for c in ("dob_year", "dob_month", "dob_day", "forename1_dm", "forename2_dm", "surname_dm")],
+    *[Rule.same("dob", c) for c in ("outward_postcode_std", "inward_postcode_std", "forename1_dm", "forename2_dm", "surname_dm")],
+    *[
+        Rule.same("forename1_dm", name, c)
+        for c in ("dob_year", "dob_month", "dob_day", "inward_postcode_std", "outward_postcode_std")
+        for name in ("occupation", "surname_dm")
+    ],
+    Rule.same("surname_std", "outward_postcode_std"),
+    Rule.same("surname_std", "inward_postcode_std"),
+    Rule.same("forename1_std", "forename2_std"),
+]
+
 # Strict agreement rules of the deterministic baseline, placed before SCORING_RULES.
 STRICT_RULES: list[Rule] = [
     Rule.same("postcode", "dob", "forename1_dm"),

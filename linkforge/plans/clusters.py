@@ -122,7 +122,7 @@ def truth_vs_estimated_node_counts(spark: SparkSession, data_dir: str, column: s
     return acc.truth_vs_estimated(cluster_nodes(spark, data_dir), column)
 
 
-def est_cluster_truth_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def truth_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct / false-positive / missing-node flags of every estimated cluster at the five highest thresholds."""
     c = cluster_nodes(spark, data_dir)
     parts = [acc.cluster_truth_flags(acc.truth_vs_estimated(c, name)).select(F.lit(name).alias("threshold_name"), "*") for name in cl.TOP_FIVE]

@@ -48,14 +48,16 @@ def run_id_column(run_id: str) -> F.Column:
     return F.lit(run_id).alias("run_id")
 
 
-def materialise(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def materialise(df: DataFrame, name: str, path: str | None = None, files: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet in the run's work folder (or ``path``) and read it back.
 
+    ``files`` sets the number of files written; by default Spark chooses it.
+
     Used between expensive stages: a stop after the write does not repeat the
     work before it, and later stages start from a short lineage.
     """
     from linkforge.session import work_dir
 
     target = path or f"{work_dir(df.sparkSession, name)}/table"
-    df.write.mode("overwrite").parquet(target)
+    (df.repartition(files) if files else df).write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)

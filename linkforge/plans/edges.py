@@ -15,6 +15,7 @@ from linkforge.operators.pairs import oriented, with_node_columns
 from linkforge.plans.common import materialise, nodes, scored_pairs
 from linkforge.session import work_dir
 from linkforge.sources import layout, tables
+from linkforge.sources.model_json import comparisons_of, model_from_document, rules_of
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,12 @@ def block_multi_rule_first_match(spark: SparkSession, data_dir: str) -> DataFram
     return blocked_pairs(spark, data_dir)
 
 
+def block_wide_rule_set(spark: SparkSession, data_dir: str, files: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """Candidate pairs of the 24 wide rules, each with its first rule's index, written in ``files`` files."""
+    path = f"{output_dir or work_dir(spark, 'wide_blocks')}/blocked_pairs"
+    return materialise(blk.block_pairs(nodes(spark, data_dir), blk.WIDE_RULES), "blocked", path, files)
+
+
 def block_inverted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose forename and surname phonetic codes are swapped, flagged when the birth year also agrees."""
     n = nodes(spark, data_dir)
@@ -110,26 +117,34 @@ def gamma_vectors(spark: SparkSession, data_dir: str, node_df: DataFrame | None
 def score_pairs(pairs: DataFrame, node_df: DataFrame, model: scoring.ModelParams,
                 comparisons: list[cmp.Comparison]) -> DataFrame:
     """Comparison vectors and Fellegi-Sunter scores of candidate pairs under one model."""
-    extra = ["cluster", "source_dataset"] + [c for c in scoring.tf_columns_needed(model)]
-    wide = cmp.prepare_pairs(pairs, node_df, comparisons, extra)
+    frequent = scoring.tf_columns_needed(model)
+    extra = ["cluster", "source_dataset", *[f"tf_{c}" for c in frequent]]
+    wide = cmp.prepare_pairs(pairs, scoring.with_term_frequencies(node_df, frequent), comparisons, extra)
     g = wide.select(
         "unique_id_l", "unique_id_r", "match_key", *cmp.gamma_columns(comparisons),
         *[F.col(f"{c}_{s}") for c in extra for s in ("l", "r")],
     )
-    return scoring.score(g, model, node_df)
+    return scoring.score(g, model)
 
 
-def score_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "run") -> DataFrame:
+def score_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "run",
+                settings: str | None = None) -> DataFrame:
     """Blocked pairs of all nodes scored with the trained model, with term-frequency adjustment.
 
-    Writes the stamped edges as Parquet, logs the edge count and writes the
-    score histogram beside them.
+    ``settings`` is the path of a model document, which then names the rules,
+    comparisons and parameters.  Writes the stamped edges as Parquet, logs the
+    edge count and writes the score histogram beside them.
     """
     n = nodes(spark, data_dir)
-    model = scoring.model_from_tables(tables.match_models(spark, data_dir), tables.model_priors(spark, data_dir), MAIN_MODEL)
+    if settings:
+        document = layout.read_json(spark, settings)
+        model, comparisons, rules = model_from_document(document), comparisons_of(document), rules_of(document)
+    else:
+        model = scoring.model_from_tables(tables.match_models(spark, data_dir), tables.model_priors(spark, data_dir), MAIN_MODEL)
+        comparisons, rules = cmp.MAIN_COMPARISONS, blk.SCORING_RULES
     out_dir = output_dir or work_dir(spark, "edges")
-    pairs = blocked_pairs(spark, data_dir, n, path=f"{out_dir}/blocked_pairs")
-    scored = score_pairs(pairs, n, model, cmp.MAIN_COMPARISONS).select(*EDGE_COLUMNS)
+    pairs = blocked_pairs(spark, data_dir, n, rules, path=f"{out_dir}/blocked_pairs")
+    scored = score_pairs(pairs, n, model, comparisons).select(*EDGE_COLUMNS)
     edges = layout.write_table(layout.stamp(scored, run_id), f"{out_dir}/edges")
     log.info("edges written: %d", edges.count())
     from linkforge.plans.quality import histogram_of_scores
@@ -185,7 +200,8 @@ def score_preset_pair_sets(spark: SparkSession, data_dir: str, node_df: DataFram
     # One wide table with every input any model reads, written once and shared.
     pairs = blk.block_pairs(node_df, blk.PRESET_RULES)
     tf_cols = sorted({c for m in models for c in scoring.tf_columns_needed(m)})
-    extra = ["cluster", "source_dataset"] + tf_cols
+    node_df = scoring.with_term_frequencies(node_df, tf_cols)
+    extra = ["cluster", "source_dataset", *[f"tf_{c}" for c in tf_cols]]
     cols = cmp.needed_node_columns(comps) + [c for c in extra if c not in cmp.needed_node_columns(comps)]
     wide = cmp.with_node_columns(pairs, cmp.with_derived_columns(node_df, cols), cols)
     jw_names = sorted({c.name for c in comps if c.kind in ("name_inversion", "jaro3", "jaro4")})
@@ -204,7 +220,7 @@ def score_preset_pair_sets(spark: SparkSession, data_dir: str, node_df: DataFram
             "unique_id_l", "unique_id_r", "match_key", *cmp.gamma_columns(mc),
             *[F.col(f"{c}_{s}") for c in extra for s in ("l", "r")],
         )
-        scored = scoring.score(g, m, node_df).select(
+        scored = scoring.score(g, m).select(
             F.lit(m.name).alias("model_name"), "unique_id_l", "unique_id_r", "match_key", "match_probability", "match_weight",
             "tf_adjusted_match_prob", "tf_adjusted_match_weight", "cluster_l", "cluster_r",
         )
