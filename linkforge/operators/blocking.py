@@ -8,8 +8,9 @@ outputs are disjoint and their union needs no de-duplicating shuffle; each pair
 keeps the index of the first rule it meets (``match_key``, 0-based).  An OR of
 rules in one join would lose the hash keys and become a cartesian product.
 
-Hot keys (one value holding a large share of the nodes) make one join task
-large; AQE's skew-join handling splits such partitions.  ``rule_pair_counts``
+A block of n nodes makes n² / 2 pairs, so a common name or postcode is small as
+input and huge as output.  Blocks above a set size are cut into tiles that meet
+pairwise, each in its own join group, and no pair is lost.  ``rule_pair_counts``
 reports the pairs each rule would generate, from key counts alone, so an
 exploding rule is found before any join runs.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkforge.operators.pairs import possible_pairs
+from linkforge.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -152,11 +154,67 @@ def _side(nodes: DataFrame, cols: list[str], suffix: str, keep: list[str]) -> Da
     return nodes.select(*[F.col(c).alias(f"{c}{suffix}") for c in want])
 
 
-def block_pairs(nodes: DataFrame, rules: list[Rule], keep: list[str] | None = None) -> DataFrame:
+def _all_equal(pairs: list[tuple[str, str]]) -> Column:
+    return reduce(lambda x, y: x & y, [F.col(a) == F.col(b) for a, b in pairs])
+
+
+def _large_blocks(nodes: DataFrame, keys: list[tuple[str, ...]], tile: int) -> dict[tuple[str, ...], DataFrame]:
+    """(block, tiles) of the values of each key that more than ``tile`` nodes hold; keys without any are left out.
+
+    ``block`` is a hash of the value: values that share one are tiled alike, which costs no pair.
+    """
+    def held(at: int, key: tuple[str, ...]) -> Column:
+        whole = reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in key])
+        return F.when(whole, F.struct(F.lit(at).alias("at"), F.xxhash64(*key).alias("block")))
+
+    blocks = nodes.select(F.explode(F.array_compact(F.array(*[held(i, k) for i, k in enumerate(keys)]))).alias("k"))
+    large = blocks.groupBy("k.at", "k.block").agg(F.count("*").alias("n")).where(F.col("n") > tile)
+    checkpoint_dir(nodes.sparkSession)
+    large = large.select("at", "block", F.ceil(F.col("n") / tile).cast("int").alias("tiles")).checkpoint()
+    present = [r["at"] for r in large.select("at").distinct().collect()]
+    return {keys[at]: large.where(F.col("at") == at).drop("at") for at in present}
+
+
+def _tiled_join(left: DataFrame, right: DataFrame, equalities: list[tuple[str, str]], condition: Column,
+                large: dict[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Inner join on column equalities in which large blocks meet in tiles.
+
+    A large block is cut into rows of tiles on the left and columns of tiles on
+    the right.  Each node is copied along the other side's tiles, so every pair
+    of nodes meets in exactly one tile.
+    """
+    on = _all_equal([(f"{a}_l", f"{b}_r") for a, b in equalities]) & condition
+    lkey, rkey = zip(*equalities, strict=True)
+    if lkey not in large and rkey not in large:
+        return left.join(right, on, "inner")
+    none = next(iter(large.values())).limit(0)
+    rows = large.get(lkey, none).withColumnRenamed("tiles", "__rows")
+    cols = large.get(rkey, none).withColumnRenamed("tiles", "__cols")
+    tiles = rows.join(cols, "block", "full_outer").withColumnRenamed("block", "__block")
+
+    def dealt(side: DataFrame, key: tuple[str, ...], suffix: str, own: str, other: str) -> DataFrame:
+        # block_pairs bounds the number of large blocks, so their table can be broadcast.
+        found = side.join(F.broadcast(tiles), F.xxhash64(*[f"{c}{suffix}" for c in key]) == F.col("__block"), "left")
+        found = found.withColumns({
+            f"{own}_at": F.pmod(F.xxhash64(f"unique_id{suffix}"), F.coalesce(own, F.lit(1))).cast("int"),
+            f"{other}_at": F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)),
+        })
+        return found.select(*side.columns, F.struct("__rows_at", "__cols_at").alias(f"__tile{suffix}"))
+
+    a, b = dealt(left, lkey, "_l", "__rows", "__cols"), dealt(right, rkey, "_r", "__cols", "__rows")
+    return a.join(b, on & (F.col("__tile_l") == F.col("__tile_r")), "inner").drop("__tile_l", "__tile_r")
+
+
+def block_pairs(nodes: DataFrame, rules: list[Rule], keep: list[str] | None = None, tile: int = 5000) -> DataFrame:
     """Candidate pairs (unique_id_l, unique_id_r, match_key) of the rules, each unordered pair once.
 
-    ``keep`` lists extra node columns to carry as ``<c>_l``/``<c>_r``.
+    ``keep`` lists extra node columns to carry as ``<c>_l``/``<c>_r``.  Blocks of
+    more than ``tile`` nodes are joined in tiles of that size; above 5e8 nodes
+    tiles grow, so that at most 100,000 blocks of a rule are large.
     """
+    tile = max(tile, nodes.count() // 100_000)
+    sides = {tuple(side) for r in rules for side in zip(*r.equalities, strict=True)}
+    large = _large_blocks(nodes, sorted(sides), tile)
     keep = keep or []
     cols = _rules_columns(rules)
     left = _side(nodes, cols, "_l", keep)
@@ -164,20 +222,20 @@ def block_pairs(nodes: DataFrame, rules: list[Rule], keep: list[str] | None = No
     parts = []
     for i, rule in enumerate(rules):
         conds = [F.col(f"{a}_l") == F.col(f"{b}_r") for a, b in rule.equalities]
-        cond = reduce(lambda x, y: x & y, conds) & (F.col("unique_id_l") < F.col("unique_id_r"))
+        cond = F.col("unique_id_l") < F.col("unique_id_r")
         for earlier in rules[:i]:
             cond = cond & ~wide_condition(earlier)
-        part = left.join(right, cond, "inner").withColumn("match_key", F.lit(i))
+        part = _tiled_join(left, right, list(rule.equalities), cond, large).withColumn("match_key", F.lit(i))
         parts.append(part)
         if not rule.self_mirrored:
             # The join finds (a, b) with a < b only in the orientation the keys name.
-            mirror = [F.col(f"{b}_l") == F.col(f"{a}_r") for a, b in rule.equalities]
-            mcond = reduce(lambda x, y: x & y, mirror) & (F.col("unique_id_l") < F.col("unique_id_r"))
+            mirror = [(b, a) for a, b in rule.equalities]
+            mcond = F.col("unique_id_l") < F.col("unique_id_r")
             # Pairs that the first orientation already produced are excluded.
             mcond = mcond & ~F.coalesce(reduce(lambda x, y: x & y, conds), F.lit(False))
             for earlier in rules[:i]:
                 mcond = mcond & ~wide_condition(earlier)
-            parts.append(left.join(right, mcond, "inner").withColumn("match_key", F.lit(i)))
+            parts.append(_tiled_join(left, right, mirror, mcond, large).withColumn("match_key", F.lit(i)))
     out = reduce(lambda a, b: a.unionByName(b), parts)
     sel = ["unique_id_l", "unique_id_r", "match_key"]
     for c in keep:

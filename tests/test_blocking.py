@@ -64,3 +64,19 @@ def test_rule_pair_counts(spark):
         assert rows[i].pairs_meeting == meeting
         assert rows[i].pairs_new == sum(1 for v in brute.values() if v == i)
     assert rows[len(RULES) - 1].pairs_cumulative == len(brute)
+
+
+def test_large_blocks_are_tiled_without_losing_pairs(spark):
+    # Made-up nodes of which most share one name, and some hold it the other way round.
+    names = [("AN", "SM")] * 60 + [("SM", "AN")] * 25 + [("SM", "SM")] * 12 + [("AN", None), ("BO", "SM"), ("BO", "SM")]
+    rows = [(f"{i:03}", *name) for i, name in enumerate(names)]
+    nodes = spark.createDataFrame(rows, "unique_id string, forename1_dm string, surname_dm string")
+    rules = [Rule.same("forename1_dm", "surname_dm"), crossed_names(), Rule.same("surname_dm")]
+    expected = {}
+    for (a, fa, sa), (b, fb, sb) in itertools.combinations(rows, 2):
+        met = [None not in (fa, sa) and (fa, sa) == (fb, sb), None not in (fa, sa) and (fa, sa) == (sb, fb), sa is not None and sa == sb]
+        if any(met):
+            expected[a, b] = met.index(True)
+    found = [tuple(r) for r in block_pairs(nodes, rules, tile=7).collect()]
+    assert len(found) == len(expected)
+    assert {(a, b): key for a, b, key in found} == expected
