@@ -1,19 +1,18 @@
 """Find documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Texts with the same words are one class from the start.  Classes that agree on a band
-of their MinHash values become candidates.  A pair's MinHash values are compared a few
-at a time, and the pair is dropped as soon as it is very unlikely to reach the
-threshold.  Pairs that remain are checked on their full shingle sets.
-
-Members of a band are compared with its first member, not with one another.  Two
-members that are alike although neither is like the first must share shingles that the
-first lacks.  So the MinHash values in which members differ from the first make new
-bands, and what they bring together is compared in the same way.
+of their MinHash values are compared by all of these values, and those that may reach
+the threshold are joined into wide groups.  Any two similar texts are in one such group.
+
+Within a wide group every text is compared with every other on its full shingle set.
+Texts built on one template are often just below the threshold to most of their group,
+so no member can stand for the others.  The pairs are compared as blocks of a matrix.
+Only each text's links and what they connect leave a block, never the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -29,11 +28,17 @@ SHINGLE = 5
 BANDS, ROWS = 24, 4
 STEP = 16
 TOLERANCE = 1e-5
+BLOCK_BYTES = 4 << 20
+_MEMBER_BYTES = 4 << 10
+_COLUMNS = 1 << 12
 _HASHES = BANDS * ROWS
 _FACTORS = grams.mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = grams.mix(np.arange(1001, _HASHES + 1001, dtype=np.uint64))
 _NODE = "struct<doc:bigint,text_hash:bigint>"
 
+#: From the values of a block's members: which of the left ones are like which of the right ones.
+Alike = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
+
 
 def _shingles(t: grams.Texts) -> tuple[np.ndarray, np.ndarray, grams.Words]:
     """Shingle hashes of all documents joined and each one's start there; a short text is one shingle."""
@@ -85,79 +90,147 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE, step: int = ST
     return needed
 
 
-def _likely(pairs: DataFrame, minima: DataFrame, threshold: float) -> DataFrame:
-    """Pairs with ``open`` (may reach the threshold) and ``own``.
+def _may_reach(threshold: float) -> Alike:
+    """Whether two texts' MinHash values leave a similarity of ``threshold`` possible."""
+    needed = least_matches(threshold)
 
-    ``own`` has a key for each value in which ``b`` differs from ``a``.  A member far from
-    ``a`` shares many such values with any text like it, so a third of them will do.
+    def alike(values: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        minima = np.frombuffer(b"".join(values), np.uint32).reshape(-1, _HASHES).T
+        a, b = minima[:, left], minima[:, right]
+        matches = np.zeros((len(left), len(right)), np.uint8)
+        likely = left[:, None] != right
+        for n, least in needed.items():
+            part = slice(n - STEP, n)
+            matches += (a[part, :, None] == b[part, None, :]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            likely &= matches >= least
+            if not likely.any():
+                break
+        return likely
+
+    return alike
+
+
+def _reaches(threshold: float) -> Alike:
+    """Whether two texts' shingle sets have a similarity of ``threshold`` or more."""
+
+    def alike(values: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sizes = np.array([len(v) // 8 for v in values])
+        codes = np.frombuffer(b"".join(values), np.uint64)
+        order = np.argsort(codes, kind="stable")
+        codes, owner = codes[order], np.repeat(np.arange(len(values)), sizes)[order]
+        again = np.concatenate([[False], codes[1:] == codes[:-1], [False]])
+        shared = again[1:] | again[:-1]
+        column, owner = np.cumsum(~again[:-1] & shared)[shared] - 1, owner[shared]
+        common = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+            has = np.zeros((len(values), int(column[part][-1]) - start + 1), np.float32)
+            has[owner[part], column[part] - start] = 1
+            common += has[left] @ has[right].T
+        common = common.astype(float)
+        return common / (sizes[left][:, None] + sizes[right] - common) >= threshold
+
+    return alike
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """``side``, ``doc`` and ``text_hash`` of each block's members, and their values.
+
+    A block's rows are neighbours, but may lie in several batches.
+    """
+    numbers, values = np.zeros((6, 0), np.int64), []
+    for batch in batches:
+        numbers = np.concatenate([numbers, [batch.column(i).to_numpy(zero_copy_only=False) for i in range(6)]], axis=1)
+        values += batch.column(6).to_pylist()
+        new = np.flatnonzero((numbers[:3, 1:] != numbers[:3, :-1]).any(axis=0)) + 1
+        edges = [0, *new.tolist()]
+        for start, end in zip(edges, edges[1:]):
+            yield numbers[3:, start:end], values[start:end]
+        numbers, values = numbers[:, edges[-1] :], values[edges[-1] :]
+    if values:
+        yield numbers[3:], values
+
+
+def _roots(near: np.ndarray) -> np.ndarray:
+    """The first member that each member is connected with."""
+    root = np.arange(len(near))
+    seen = ~near.any(axis=0)
+    for i in range(len(near)):
+        fresh = np.array([] if seen[i] else [i], int)
+        while len(fresh):
+            seen[fresh] = True
+            root[fresh] = i
+            fresh = np.flatnonzero(near[fresh].any(axis=0) & ~seen)
+    return root
+
+
+def _linked(members: DataFrame, alike: Alike) -> DataFrame:
+    """Compare all members of each part with one another.
+
+    ``members`` has ``part``, ``node`` and ``value``.  Returns ``node``, a ``root`` that it
+    is connected with, and ``links``, the number of members alike, for each block in which
+    it has any.  Each pair is in one block of its part, so the links of all blocks add up.
+
+    Members are dealt into tiles of about ``BLOCK_BYTES`` by hash, and two tiles make a
+    block.  So a large part spreads over many tasks.
     """
-    needed = least_matches(threshold)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, _HASHES) for i in (2, 3))
-            alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-            for n, least in needed.items():
-                part = slice(n - STEP, n)
-                matches[alive] += (a[alive, part] == b[alive, part]).sum(axis=1)
-                alive = alive[matches[alive] >= least]
-            is_open = np.zeros(len(a), bool)
-            is_open[alive] = True
-            same = a == b
-            novel = ~same & ((same.mean(axis=1) >= threshold - 0.3)[:, None] | (np.arange(_HASHES) % 3 == 0))
-            row, place = np.nonzero(novel)
-            of = batch.column(0).field("text_hash").to_numpy(zero_copy_only=False).view(np.uint64)
-            keys = grams.mix(of[row] ^ grams.mix(b[row, place].astype(np.uint64) * np.uint64(_HASHES) + place.astype(np.uint64)))
-            ends = np.concatenate([[0], np.cumsum(novel.sum(axis=1))]).astype(np.int32)
-            own = pa.ListArray.from_arrays(ends, keys.view(np.int64))
-            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "open": is_open, "own": own})
-
-    with_a = pairs.join(minima.select(F.col("node").alias("a"), F.col("minima").alias("of_a")), "a")
-    both = with_a.join(minima.select(F.col("node").alias("b"), F.col("minima").alias("of_b")), "b")
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, f"a {_NODE}, b {_NODE}, open boolean, own array<bigint>")
-
-
-def _with_first(keyed: DataFrame) -> DataFrame:
-    """Each ``node`` (``b``) with the first node (``a``) that has the same ``band``."""
-    first = keyed.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = keyed.join(stored(first, "shared-bands"), "band").where("node != a")
-    return stored(members.select("a", F.col("node").alias("b")).distinct(), "band-pairs")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose shingle sets reach the threshold."""
-
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for t in grams.texts(column):
+        found, rows = [np.zeros((5, 0), np.int64)], 0
+        for (side, doc, text_hash), values in _blocks(batches):
+            left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+            near = np.zeros((len(values), len(values)), bool)
+            near[np.ix_(left, right)] = alike(values, left, right)
+            near |= near.T
+            np.fill_diagonal(near, False)
+            links = near.sum(axis=1)
+            root, some = _roots(near), links > 0
+            found.append(np.stack([doc, text_hash, doc[root], text_hash[root], links])[:, some])
+            rows += int(some.sum())
+            if rows >= 10_000:
+                yield result(found)
+                found, rows = found[:1], 0
+        yield result(found)
+
+    def result(found: list[np.ndarray]) -> pa.RecordBatch:
+        doc, text_hash, root, root_hash, links = np.concatenate(found, axis=1)
+        ends = [pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["doc", "text_hash"]) for x, y in ((doc, text_hash), (root, root_hash))]
+        return pa.record_batch({"node": ends[0], "root": ends[1], "links": pa.array(links)})
+
+    size = F.sum(F.length("value") + _MEMBER_BYTES)
+    parts = members.groupBy("part").agg(F.ceil(size / BLOCK_BYTES).alias("tiles"))
+    dealt = members.join(parts, "part").withColumn("own", F.pmod(F.xxhash64("node"), "tiles"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    side = F.signum(F.col("own") - F.col("other")).cast("long").alias("side")
+    blocks = dealt.select("part", low, high, side, "node.*", "value")
+    blocks = blocks.repartition("part", "low", "high").sortWithinPartitions("part", "low", "high")
+    return blocks.mapInArrow(compare, f"node {_NODE}, root {_NODE}, links long")
+
+
+def _band_members(first: DataFrame) -> DataFrame:
+    """``part`` and ``node`` of all that share a band; bands with the same members are one part."""
+    keyed = first.select("node", F.explode("bands").alias("part"))
+    members = F.struct(F.count("*").alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    shared = keyed.groupBy("part").agg(members.alias("members")).where("members.n > 1")
+    shared = shared.groupBy("members").agg(F.min("part").alias("part")).select("part")
+    return keyed.join(stored(shared, "shared-bands"), "part")
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for t in grams.texts(batch.column(2)):
             codes, first, _ = _shingles(t)
-            yield from map(np.unique, np.split(codes, first[1:]))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(sets(batch.column(2)), sets(batch.column(3)), strict=True)
-            likeness = []
-            for a, b in both:
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                likeness.append(common / (len(a) + len(b) - common))
-            result = pa.record_batch({"a": batch.column(0), "b": batch.column(1), "similarity": pa.array(likeness, pa.float64())})
-            yield result.filter(pa.array([x >= threshold for x in likeness], pa.bool_()))
-
-    node = F.struct("doc", "text_hash")
-    texts = texts.select(node.alias("node"), "text")
-    with_a = texts.select(F.col("node").alias("a"), F.col("text").alias("of_a")).join(pairs.hint("shuffle_hash"), "a")
-    both = texts.select(F.col("node").alias("b"), F.col("text").alias("of_b")).join(with_a.hint("shuffle_hash"), "b")
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(verify, f"a {_NODE}, b {_NODE}, similarity double")
+            sets = [np.unique(x).tobytes() for x in np.split(codes, first[1:])]
+            part, node = (batch.column(i).slice(t.first, len(sets)) for i in range(2))
+            yield pa.record_batch({"part": part, "node": node, "value": pa.array(sets, pa.binary())})
 
 
 def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of each document and the links that hold it together.
 
     Returns one row per document: ``doc``, ``text_hash``, ``class_id`` (smallest id in
-    the class) and ``links``, the number of similar texts that its own text is linked to
-    in the class.  Links between texts that others connect already are left out, so a
-    class of n texts has about n links.
+    the class) and ``links``, the number of links kept to hold the class together.
 
     Null texts are empty, and all empty texts are alike.  A text under five words is
     one shingle.  Rows without an id sort before all others.  Rows that repeat in full
@@ -172,15 +245,18 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     first = signed.select(F.struct("doc", "text_hash").alias("node"), "minima", "bands")
     first = stored(first.join(classes.select("node"), "node").dropDuplicates(["node"]), "class-signatures")
 
-    judged = stored(_likely(_with_first(first.select("node", F.explode("bands").alias("band"))), first, threshold), "judged")
-    links = stored(_verified(judged.where("open").select("a", "b"), texts, threshold), "links")
-    apart = _with_first(judged.select(F.col("b").alias("node"), F.explode("own").alias("band")))
-    more = stored(_likely(apart, first, threshold).where("open").select("a", "b"), "more-pairs")
-    links = links.unionByName(_verified(more, texts, threshold)).dropDuplicates(["a", "b"])
-    links = stored(links, "all-links")
-
-    groups = connected_components(links, "a", "b")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    minima = first.select("node", F.col("minima").alias("value"))
+    members = stored(_band_members(first).join(minima, "node").select("part", "node", "value"), "band-members")
+    likely = stored(_linked(members, _may_reach(threshold)), "likely")
+    wide = connected_components(likely, "node", "root").select("node", F.xxhash64("component").alias("part"))
+    texts = texts.select(F.struct("doc", "text_hash").alias("node"), "text")
+    texts = texts.join(stored(wide, "wide-groups"), "node").dropDuplicates(["node"]).select("part", "node", "text")
+    sets = stored(texts.mapInArrow(_shingle_sets, f"part long, node {_NODE}, value binary"), "shingle-sets")
+    links = stored(_linked(sets, _reaches(threshold)), "links")
+
+    groups = connected_components(links, "node", "root")
+    ends = links.where("node != root").select(F.explode(F.array("node", "root")).alias("node"))
+    degree = ends.groupBy("node").agg(F.count("*").alias("links"))
     known = classes.join(groups, "node", "left").join(degree, "node", "left")
     known = known.select("same", "same_too", F.coalesce("component.doc", "node.doc").alias("class_id"), "links")
     return signed.join(known, ["same", "same_too"]).select(

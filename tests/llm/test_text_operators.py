@@ -98,6 +98,25 @@ def test_similar_documents(docs, empty):
     assert similar_classes(empty).count() == 0
 
 
+def test_similar_pairs_within_a_template_group(spark):
+    rng = random.Random(7)
+    # Made-up texts: all share a template and are about 0.74 alike, but each pair has six edits in common and is above 0.8.
+    template = [f"w{i}" for i in range(1204)]
+    texts = []
+    for pair in range(200):
+        places = rng.sample(range(10, 1190, 6), 30)
+        for own in (places[6:18], places[18:]):
+            words = template.copy()
+            for k in (*places[:6], *own):
+                words[k] = f"edit{pair}" if k in places[:6] else f"own{len(texts)}"
+            texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = {(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert alike == {(i, i + 1) for i in range(0, 400, 2)}
+    found = similar_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_pruning_needs_more_matches_for_more_values():
     needed = list(least_matches(0.8).items())
     assert all(a[1] < b[1] <= b[0] * 0.8 for a, b in zip(needed, needed[1:]))
