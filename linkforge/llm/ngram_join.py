@@ -230,7 +230,9 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     """The class of each document and the links that hold it together.
 
     Returns one row per document: ``doc``, ``text_hash``, ``class_id`` (smallest id in
-    the class) and ``links``, the number of links kept to hold the class together.
+    the class), ``class_text_hash`` and ``links``.  Documents without an id or with equal
+    ids may be first in different classes, so only ``class_id`` and ``class_text_hash``
+    together name a class.  ``links`` counts the links kept to hold the class together.
 
     Null texts are empty, and all empty texts are alike.  A text under five words is
     one shingle.  Rows without an id sort before all others.  Rows that repeat in full
@@ -258,16 +260,20 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     ends = links.where("node != root").select(F.explode(F.array("node", "root")).alias("node"))
     degree = ends.groupBy("node").agg(F.count("*").alias("links"))
     known = classes.join(groups, "node", "left").join(degree, "node", "left")
-    known = known.select("same", "same_too", F.coalesce("component.doc", "node.doc").alias("class_id"), "links")
+    known = known.select("same", "same_too", F.coalesce("component", "node").alias("first"), "links")
     return signed.join(known, ["same", "same_too"]).select(
-        "doc", "text_hash", "class_id", F.coalesce("links", F.lit(0)).cast("long").alias("links")
+        "doc",
+        "text_hash",
+        F.col("first.doc").alias("class_id"),
+        F.col("first.text_hash").alias("class_text_hash"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
     ).distinct()
 
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that come first in their class of similar texts, with their columns."""
     classes = similar_classes(docs, threshold, id_col, text_col)
-    kept = classes.groupBy("class_id").agg(F.min(F.struct("doc", "text_hash")).alias("node")).select("node.*")
+    kept = classes.where("doc = class_id and text_hash = class_text_hash").select("doc", "text_hash")
     rows = packed(docs, id_col, text_col)
     rows = rows.join(stored(kept, "kept-documents").hint("shuffle_hash"), ["doc", "text_hash"], "left_semi")
     rows = rows.dropDuplicates(["doc", "text_hash"])

@@ -117,6 +117,14 @@ def test_similar_pairs_within_a_template_group(spark):
     assert {r["doc"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_near_copies_of_documents_with_null_or_equal_ids(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["sun", "rain", "wind", "snow", "fog"], k=30)) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(5, t) for t in texts[3:]] + [(6, texts[0]), (7, texts[5] + " end")]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted((i or 0, t) for i, t in rows[:6])
+
+
 def test_pruning_needs_more_matches_for_more_values():
     needed = list(least_matches(0.8).items())
     assert all(a[1] < b[1] <= b[0] * 0.8 for a, b in zip(needed, needed[1:]))
