@@ -227,12 +227,13 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The class of each document and the links that hold it together.
+    """The class of each document and the number of texts similar to its own.
 
     Returns one row per document: ``doc``, ``text_hash``, ``class_id`` (smallest id in
     the class), ``class_text_hash`` and ``links``.  Documents without an id or with equal
     ids may be first in different classes, so only ``class_id`` and ``class_text_hash``
-    together name a class.  ``links`` counts the links kept to hold the class together.
+    together name a class.  ``links`` counts all other texts that reach the threshold with
+    the document's own; texts with the same words count once.
 
     Null texts are empty, and all empty texts are alike.  A text under five words is
     one shingle.  Rows without an id sort before all others.  Rows that repeat in full
@@ -257,8 +258,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     links = stored(_linked(sets, _reaches(threshold)), "links")
 
     groups = connected_components(links, "node", "root")
-    ends = links.where("node != root").select(F.explode(F.array("node", "root")).alias("node"))
-    degree = ends.groupBy("node").agg(F.count("*").alias("links"))
+    degree = links.groupBy("node").agg(F.sum("links").alias("links"))
     known = classes.join(groups, "node", "left").join(degree, "node", "left")
     known = known.select("same", "same_too", F.coalesce("component", "node").alias("first"), "links")
     return signed.join(known, ["same", "same_too"]).select(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkforge.llm import packing
+from linkforge.llm import ngram_join, packing
 from linkforge.llm.fingerprints import compare_with_edits
 from linkforge.llm.importance import resample_by_importance
 from linkforge.llm.language import identify_languages, train_language_model
@@ -117,6 +117,16 @@ def test_similar_pairs_within_a_template_group(spark):
     assert {r["doc"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_links_count_all_similar_texts(spark, monkeypatch):
+    # Small tiles, so that the class spreads over several blocks.
+    monkeypatch.setattr(ngram_join, "BLOCK_BYTES", 100_000)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:k], "changed", *words[k + 1 :]]) for k in range(0, 200, 2)]
+    rows = [*enumerate(texts), (100, texts[0]), (101, "something else")]
+    found = similar_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc"]: r["links"] for r in found} == {i: 99 if i < 101 else 0 for i in range(102)}
+
+
 def test_near_copies_of_documents_with_null_or_equal_ids(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices(["sun", "rain", "wind", "snow", "fog"], k=30)) for _ in range(6)]
