@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkforge.llm import grams
@@ -57,26 +57,32 @@ class LanguageModel:
 
 
 def _log_shares(counts: dict[str, Counter], least: int) -> dict[str, np.ndarray]:
-    """Log frequencies in each language, relative to their mean, of what occurs ``least`` times or more."""
+    """Log frequencies in each language, relative to their mean, of what occurs ``least`` times or more.
+
+    What a language lacks has the same small share in all, so that one with few texts does not gain by it.
+    """
     total = sum(counts.values(), Counter())
     known = [x for x, n in total.items() if n >= least]
     if not known:
         return {}
     table = np.array([[c[x] for c in counts.values()] for x in known], float).reshape(len(known), len(counts))
-    table = np.log((table + 0.5) / (table.sum(axis=0) + 1))
+    sums = table.sum(axis=0)
+    table = np.log(table / np.maximum(sums, 1) + 0.5 / (sums.max() + 1))
     return dict(zip(known, table - table.mean(axis=1, keepdims=True), strict=True))
 
 
 def train_language_model(labelled: DataFrame, documents: int = 2000, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Fit a model on a random sample of at most ``documents`` different labelled texts."""
+    """Fit a model on a random sample of at most ``documents`` different labelled texts of each language."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     rows = rows.withColumn("hash", F.xxhash64("text", "lang"))
-    # Only about twice the sample passes the hash, however many partitions hold the rows.
-    share = 2 * documents / max(documents, rows.agg(F.approx_count_distinct("hash")).first()[0])
-    near = rows.where(F.shiftrightunsigned("hash", 11) < F.lit(share * 2.0**53)).distinct()
-    sample = near.orderBy("hash").limit(documents).collect()
+    # Only about twice the sample passes the hash, however many texts a language has.
+    known = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("known"))
+    share = F.lit(2.0 * documents) / F.greatest("known", F.lit(documents))
+    near = rows.join(F.broadcast(known), "lang").where(F.shiftrightunsigned("hash", 11) < share * F.lit(2.0**53))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    sample = near.select("lang", "text", "hash").distinct().withColumn("place", place).where(F.col("place") <= documents)
     words: dict[str, Counter] = defaultdict(Counter)
-    for r in sample:
+    for r in sample.select("lang", "text").coalesce(8).toLocalIterator():
         words[r["lang"]].update(LETTERS.findall(r["text"].lower()))
     words = {lang: words[lang] for lang in sorted(words)}
     pieces: dict[str, Counter] = {lang: Counter() for lang in words}

@@ -226,6 +226,16 @@ def test_languages(spark, docs):
     assert {r["lang_pred"] for r in identify_languages(docs, untrained).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: two in Dutch among 2,000 in English.
+    rows = [(t, "en") for t in _sentences(["the", "and", "house", "water", "green", "river"], 2000, 1)]
+    rows += [(t, "nl") for t in _sentences(["het", "een", "huis", "groen"], 2, 2)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), documents=50)
+    asked = [(1, "Het huis een groen"), (2, "The green river and the water")]
+    found = identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "nl", 2: "en"}
+
+
 def test_toxicity_names_the_sentence(spark):
     # Harmless words stand in for insults in these made-up documents.
     clean = [" ".join(_sentences(["calm", "rain", "field", "stone"], 5, i)) for i in range(200)]
