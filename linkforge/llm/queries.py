@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.llm.archives import capture_histories, read_archive, write_archive
 from linkforge.llm.fingerprints import compare_with_edits
 from linkforge.llm.importance import resample_by_importance
 from linkforge.llm.language import identify_languages, train_language_model
@@ -15,8 +16,10 @@ from linkforge.llm.ngram_join import similar_classes
 from linkforge.llm.packing import pack_documents
 from linkforge.llm.path_dedup import remove_repeated_passages
 from linkforge.llm.suffix_dedup import remove_repeated_bytes
+from linkforge.llm.target_resampling import resample_to_target
 from linkforge.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from linkforge.llm.vector_search import nearest_vectors
+from linkforge.session import work_dir
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -99,3 +102,16 @@ def resampled_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder, "text")
     found = resample_by_importance(docs, docs.join(good, "doc_id").select("text").dropna())
     return found.select("doc_id", "log_ratio", "quality", "drawn")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from a web archive, with its place in the archive's index."""
+    path = work_dir(spark, "web_archive")
+    write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    found = capture_histories(read_archive(spark, path).drop("payload"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position")
+
+
+def resampled_to_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all longer documents whose words are most like those of the benchmark texts."""
+    return resample_to_target(_documents(spark, folder, "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -10,7 +10,7 @@ from linkforge.session import work_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_NO_ID = -(1 << 63)
+NO_ID = -(1 << 63)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -45,7 +45,7 @@ def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     return docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
         F.struct(*others).alias("rest"),
