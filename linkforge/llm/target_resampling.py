@@ -80,7 +80,7 @@ def _bracket(scores: DataFrame, keep: int, total: int, margin: float) -> tuple[i
         above, below = scores.agg(F.count_if(F.col("score") > high), F.count_if(F.col("score") < low)).first()
         if above < keep <= total - below:
             return low, high, above
-        margin *= 8
+        margin = max(8 * margin, 1 / _SKETCH_ACCURACY)
 
 
 def _last_drawn(scores: DataFrame, keep: int, total: int, margin: float) -> tuple[int, int, int]:
