@@ -41,14 +41,14 @@ def buckets(words: Column, longest: int) -> Column:
 
     def runs(n: int) -> Column:
         starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (n - 1), F.lit(0)))
-        return F.transform(starts, lambda _, i: bucket(F.concat_ws(" ", F.slice(words, i + 1, F.lit(n)))))
+        return F.transform(starts, lambda _, i: bucket(F.concat_ws(" ", *[F.get(words, i + k) for k in range(n)])))
 
     return F.concat(F.transform(words, bucket), *[runs(n) for n in range(2, longest + 1)])
 
 
 def _counts(texts: DataFrame, text_col: str, longest: int) -> np.ndarray:
     """How often each bucket occurs in all texts."""
-    found = texts.select(F.explode(buckets(words(F.col(text_col)), longest)).alias("bucket"))
+    found = texts.select(words(F.col(text_col)).alias("words")).select(F.explode(buckets(F.col("words"), longest)).alias("bucket"))
     counts = np.zeros(BUCKETS, np.int64)
     for r in found.groupBy("bucket").agg(F.count("*").alias("n")).collect():
         counts[r["bucket"]] = r["n"]
