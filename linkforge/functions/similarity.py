@@ -3,20 +3,26 @@
 Jaccard, q-grams and cosine distance are JVM-side Spark expressions (higher
 order functions over character or token arrays), so they stay inside
 whole-stage code generation.  Jaro-Winkler has no Spark built-in; it runs as an
-Arrow batch UDF beside the pair table with a per-worker memo of value pairs
-(``add_jaro_winkler``), so the pair table is not reshuffled and each costly
-comparison runs about once per distinct value pair.  ``jaro_winkler_lookup``
+Arrow batch UDF beside the pair table (``add_jaro_winkler``), so the pair table
+is not reshuffled, and compares a whole batch at once.  ``jaro_winkler_lookup``
 builds the explicit table of distinct value pairs when that table is the
 product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Names are rarely longer; one long string would make all others in its batch as slow.
+_LONGEST = 20
+_AT_ONCE = 1 << 14
+
 
 def jaro_winkler(s1: str, s2: str, prefix_scale: float = 0.1, max_prefix: int = 4) -> float:
     """Jaro-Winkler similarity (Winkler 1990) over code points, case-sensitive.
@@ -63,13 +69,69 @@ def jaro_winkler(s1: str, s2: str, prefix_scale: float = 0.1, max_prefix: int =
     return jaro + prefix * prefix_scale * (1.0 - jaro)
 
 
+def string_arrays(values: Iterable[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """One array for each place in the strings, holding the code points there (0 beyond the end), and all lengths."""
+    values = list(values)
+    size = np.fromiter(map(len, values), np.int64, len(values))
+    width = max(1, int(size.max(initial=0)))
+    codes = np.array(values, f"U{width}").view(np.uint32).reshape(len(values), width)
+    return list(np.ascontiguousarray(codes.T)), size
+
+
+def jaro_winkler_arrays(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``jaro_winkler`` of many pairs of strings at once; those with a long string are compared one by one."""
+    out = np.zeros(len(first))
+    short = np.fromiter((len(a) <= _LONGEST and len(b) <= _LONGEST for a, b in zip(first, second)), bool, len(first))
+    for k in np.flatnonzero(~short):
+        out[k] = jaro_winkler(first[k], second[k])
+    rows = np.flatnonzero(short)
+    for start in range(0, len(rows), _AT_ONCE):
+        some = rows[start : start + _AT_ONCE]
+        out[some] = _jaro_winkler_of_short(first[some], second[some])
+    return out
+
+
+def _jaro_winkler_of_short(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The places already matched are the bits of one number per string, so each step takes a few array operations."""
+    (a, n1), (b, n2) = string_arrays(first), string_arrays(second)
+    window = np.maximum(np.maximum(n1, n2) // 2 - 1, 0)
+    reach = int(window.max(initial=0))
+    within = (np.int64(2) << (2 * window)) - 1
+    used1, used2 = np.zeros(len(n1), np.int64), np.zeros(len(n1), np.int64)
+    for i, letter in enumerate(a):
+        free = np.zeros(len(n1), np.int32)
+        for j in range(max(0, i - reach), min(len(b), i + reach + 1)):
+            free |= np.left_shift(b[j] == letter, j, dtype=np.int32)
+        free = free & (within << i >> window) & ~used2
+        match = np.where(i < n1, free & -free, 0)
+        used2 |= match
+        used1 |= (match > 0).astype(np.int64) << i
+    matches = np.bitwise_count(used1).astype(float)
+    moved = np.zeros(len(n1))
+    letters1, letters2, row = np.array(a), np.array(b), np.arange(len(n1))
+    while used1.any():
+        low1, low2 = used1 & -used1, used2 & -used2
+        place1, place2 = np.bitwise_count(low1 - (low1 > 0)), np.bitwise_count(low2 - (low2 > 0))
+        moved += (low1 > 0) & (letters1[place1, row] != letters2[place2, row])
+        used1, used2 = used1 ^ low1, used2 ^ low2
+    jaro = (matches / np.maximum(n1, 1) + matches / np.maximum(n2, 1) + (matches - moved / 2.0) / np.maximum(matches, 1)) / 3.0
+    prefix, going = np.zeros(len(n1)), np.ones(len(n1), bool)
+    for k in range(min(4, len(a), len(b))):
+        going &= (a[k] == b[k]) & (k < n1)
+        prefix += going
+    similarity = np.where(matches > 0, jaro + prefix * 0.1 * (1.0 - jaro), 0.0)
+    return np.where(np.asarray(first == second, bool), 1.0, similarity)
+
+
 @F.pandas_udf(T.DoubleType())
 def jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = [
-        jaro_winkler(x, y) if isinstance(x, str) and isinstance(y, str) else None
-        for x, y in zip(a, b)
-    ]
-    return pd.Series(out, dtype="float64")
+    """Similarity of each pair, null if either string is; the smaller string comes first."""
+    out = pd.Series(np.nan, index=a.index)
+    known = (a.notna() & b.notna()).to_numpy(bool)
+    x, y = a.to_numpy(object)[known], b.to_numpy(object)[known]
+    turned = np.asarray(x > y, bool)
+    out[known] = jaro_winkler_arrays(np.where(turned, y, x), np.where(turned, x, y))
+    return out
 
 
 def jaro_winkler_lookup(value_pairs: DataFrame) -> DataFrame:
@@ -80,38 +142,12 @@ def jaro_winkler_lookup(value_pairs: DataFrame) -> DataFrame:
     return canon.select("name_a", "name_b", jaro_winkler_udf("name_a", "name_b").alias("jaro_winkler"))
 
 
-# Per-worker memo of scored value pairs; pairs repeat heavily across rows.
-_JW_CACHE: dict[tuple[str, str], float] = {}
-_JW_CACHE_LIMIT = 2_000_000
-
-
-def _cached_jw(a: str, b: str) -> float:
-    key = (a, b) if a <= b else (b, a)
-    v = _JW_CACHE.get(key)
-    if v is None:
-        if len(_JW_CACHE) >= _JW_CACHE_LIMIT:
-            _JW_CACHE.clear()
-        v = jaro_winkler(key[0], key[1])
-        _JW_CACHE[key] = v
-    return v
-
-
-@F.pandas_udf(T.DoubleType())
-def cached_jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = [
-        (1.0 if x == y else _cached_jw(x, y)) if isinstance(x, str) and isinstance(y, str) else None
-        for x, y in zip(a, b)
-    ]
-    return pd.Series(out, dtype="float64")
-
-
 def add_jaro_winkler(pairs: DataFrame, specs: list[tuple]) -> DataFrame:
     """Add Jaro-Winkler columns to a pair table without reshuffling it.
 
     ``specs`` lists (left column, right column, output column[, condition]).
-    The similarity runs in an Arrow batch UDF next to the data; each Python
-    worker memoises the value pairs it has scored, so the costly comparison
-    runs about once per distinct value pair.  Rows failing the optional
+    The similarity runs in an Arrow batch UDF next to the data, on whole arrays
+    of strings.  Rows failing the optional
     condition, or holding a null, send nulls to Python and get null (equal
     values get 1.0 without a call).
     """
@@ -122,7 +158,7 @@ def add_jaro_winkler(pairs: DataFrame, specs: list[tuple]) -> DataFrame:
         if len(spec) > 3 and spec[3] is not None:
             need = need & spec[3]
         out = out.withColumn(
-            f"__jwv_{name}", cached_jaro_winkler_udf(F.when(need, F.col(left)), F.when(need, F.col(right)))
+            f"__jwv_{name}", jaro_winkler_udf(F.when(need, F.col(left)), F.when(need, F.col(right)))
         )
         out = out.withColumn(
             name,

@@ -1,12 +1,14 @@
 """Scalar helpers: string similarity, phonetic codes, distances."""
 
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkforge.functions.phonetic import double_metaphone
-from linkforge.functions.similarity import char_jaccard, cosine_distance, jaro_winkler, qgrams
+from linkforge.functions.similarity import char_jaccard, cosine_distance, jaro_winkler, jaro_winkler_arrays, qgrams
 from linkforge.functions.geo import haversine_km, lat_lng_struct
 
 
@@ -29,6 +31,13 @@ def test_jaro_winkler_symmetric_and_empty():
     assert jaro_winkler("", "") in (0.0, 1.0)
 
 
+def test_jaro_winkler_of_arrays_equals_single_pairs():
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcé", k=rng.randint(0, 12))) for _ in range(300)] + ["ab" * 20, "a" * 20, "a" * 21, ""]
+    a, b = (np.array(rng.choices(names, k=20_000), object) for _ in range(2))
+    assert jaro_winkler_arrays(a, b).tolist() == [jaro_winkler(x, y) for x, y in zip(a, b)]
+
+
 @pytest.mark.parametrize(
     "name,primary",
     [("SMITH", "SM0"), ("KNIGHT", "NT"), ("PHILIP", "FLP"), ("JOHNSON", "JNSN")],
