@@ -17,6 +17,7 @@ exploding rule is found before any join runs.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -250,7 +251,6 @@ def rule_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
     Crossed rules: for a key (x, y, ...) the pairs are n(x,y)·n(y,x) for x < y,
     and n(n-1)/2 when x = y; the largest block is the largest such product n(x,y)·n(y,x).
     """
-    spark = nodes.sparkSession
     rows = []
     for i, rule in enumerate(rules):
         if rule.symmetric:
@@ -281,18 +281,67 @@ def rule_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
                 F.max(F.col("count") * F.col("count_r")).cast("long").alias("largest_block"),
             )
         rows.append(agg.select(F.lit(i).alias("rule_index"), "pairs_meeting", "largest_block"))
-    _ = spark
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
+def _terms_of_new_pairs(rule: Rule, earlier: list[Rule]) -> dict[frozenset, int]:
+    """How often to add the pairs that meet each set of equalities, so that those of ``rule`` but no earlier rule are left.
+
+    This is inclusion and exclusion over the earlier rules.  Rules that are met together
+    are one set of equalities, and equal sets cancel out, so few of them remain.
+    """
+    terms = Counter({frozenset(rule.equalities): 1})
+    for other in earlier:
+        for equalities, times in list(terms.items()):
+            terms[equalities | frozenset(other.equalities)] -= times
+    return {equalities: times for equalities, times in terms.items() if times}
+
+
+def _pairs_meeting_all(nodes: DataFrame, sets: list[frozenset]) -> DataFrame:
+    """(at, pairs): unordered node pairs that meet every equality of each set, from counts of the sets' key values.
+
+    A set reads the same with both nodes swapped, so half of the ordered pairs with
+    equal keys, less each node's pair with itself, are counted.  Keys are compared by
+    two 64-bit hashes.
+    """
+    def key(columns: tuple[str, ...]) -> Column:
+        return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+    entries = []
+    for at, equalities in enumerate(sets):
+        left, right = zip(*sorted(equalities), strict=True)
+        whole = reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in {*left, *right}])
+        sides = [(left, 1, 1, F.lit(1))] if left == right else [(left, 1, 0, (key(left) == key(right)).cast("int")), (right, 0, 1, F.lit(0))]
+        for columns, is_left, is_right, itself in sides:
+            entry = F.struct(
+                F.lit(at).alias("at"), key(columns).alias("key"), F.lit(is_left).alias("l"), F.lit(is_right).alias("r"), itself.alias("itself")
+            )
+            entries.append(F.when(whole, entry))
+    keys = nodes.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).groupBy("e.at", "e.key")
+    counts = keys.agg(F.sum("e.l").alias("l"), F.sum("e.r").alias("r"), F.sum("e.itself").alias("itself"))
+    ordered = F.sum(F.col("l").cast("decimal(19,0)") * F.col("r") - F.col("itself"))
+    return counts.groupBy("at").agg((ordered / 2).cast("long").alias("pairs"))
+
+
+def new_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
+    """(rule_index, pairs_new): pairs that meet each rule and none before it, without joining any pairs."""
+    if not all(r.self_mirrored for r in rules):
+        raise ValueError("rules must read the same with both nodes swapped")
+    terms = [_terms_of_new_pairs(r, rules[:i]) for i, r in enumerate(rules)]
+    sets = sorted({s for t in terms for s in t}, key=sorted)
+    times = [(i, sets.index(s), n) for i, t in enumerate(terms) for s, n in t.items()]
+    times = nodes.sparkSession.createDataFrame(times, "rule_index int, at int, times int")
+    found = F.broadcast(times).join(_pairs_meeting_all(nodes, sets), "at")
+    return found.groupBy("rule_index").agg(F.sum(F.col("times") * F.col("pairs")).alias("pairs_new"))
+
+
 def blocking_rule_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
-    """rule_index, pairs_meeting, pairs_new, pairs_cumulative, largest_block for each rule."""
+    """rule_index, pairs_meeting, pairs_new, pairs_cumulative, largest_block for each rule, from key counts only."""
     meeting = rule_pair_counts(nodes, rules)
-    new = block_pairs(nodes, rules).groupBy("match_key").agg(F.count("*").alias("pairs_new"))
     idx = nodes.sparkSession.range(len(rules)).select(F.col("id").cast("int").alias("rule_index"))
     out = (
         idx.join(meeting, "rule_index", "left")
-        .join(new.withColumnRenamed("match_key", "rule_index"), "rule_index", "left")
+        .join(new_pair_counts(nodes, rules), "rule_index", "left")
         .select(
             "rule_index",
             F.coalesce("pairs_meeting", F.lit(0)).cast("long").alias("pairs_meeting"),

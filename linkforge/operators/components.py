@@ -14,7 +14,7 @@ the component, so results do not depend on row order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.session import checkpoint_dir
@@ -73,40 +73,18 @@ def nested_components(edges: DataFrame, thresholds: list[tuple[str, float]], sco
                       src: str = "unique_id_l", dst: str = "unique_id_r") -> DataFrame:
     """Long table (node, threshold_name, component) of the components of edges with score > t.
 
-    Thresholds run from the highest to the lowest.  Edges above a lower
-    threshold include those above a higher one, so each run contracts its
-    edges through the previous labels and solves only the smaller graph of
-    labels that still merge.  Only nodes on some qualifying edge are returned.
+    All thresholds are solved in one run: an edge takes part once for each
+    threshold below its score, between nodes marked with that threshold.  The
+    number of rounds is that of the slowest threshold alone.  Only nodes on
+    some qualifying edge are returned.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    order = sorted(thresholds, key=lambda x: -x[1])
-    labels = None  # (node, label) of nodes on an edge above the previous threshold
-    parts = []
-    for name, t in order:
-        et = edges.where(F.col(score) > t).select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        ends = et.select(F.col("a").alias("node")).unionByName(et.select(F.col("b").alias("node"))).distinct()
-        if labels is None:
-            keys = ends.select("node", F.col("node").alias("prev"))
-        else:
-            keys = labels.select("node", F.col("label").alias("prev")).join(ends, "node", "full_outer").select(
-                "node", F.coalesce("prev", "node").alias("prev")
-            )
-        keys = keys.checkpoint(eager=True)
-        mapped = (
-            et.join(keys.select(F.col("node").alias("a"), F.col("prev").alias("la")), "a")
-            .join(keys.select(F.col("node").alias("b"), F.col("prev").alias("lb")), "b")
-            .select(F.col("la").alias("src"), F.col("lb").alias("dst"))
-            .where(F.col("src") != F.col("dst"))
-        )
-        cc = connected_components(mapped)
-        labels = (
-            keys.join(cc.select(F.col("node").alias("prev"), "component"), "prev", "left")
-            .select("node", F.coalesce("component", "prev").alias("label"))
-            .checkpoint(eager=True)
-        )
-        parts.append(labels.select("node", F.lit(name).alias("threshold_name"), F.col("label").alias("component")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    marks = F.array(*[F.when(F.col(score) > t, F.lit(f"{i}:")) for i, (_, t) in enumerate(thresholds)])
+    marked = edges.select(F.explode(F.array_compact(marks)).alias("mark"), F.col(src).alias("a"), F.col(dst).alias("b"))
+    found = connected_components(marked.select(F.concat("mark", "a").alias("src"), F.concat("mark", "b").alias("dst")))
+
+    def after_mark(column: str) -> Column:
+        return F.substring(column, F.instr(column, ":") + 1, F.length(column))
+
+    names = F.array(*[F.lit(name) for name, _ in thresholds])
+    name = F.get(names, F.substring_index("node", ":", 1).cast("int"))
+    return found.select(after_mark("node").alias("node"), name.alias("threshold_name"), after_mark("component").alias("component"))
