@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.functions.geo import haversine_km
+from linkforge.functions.similarity import add_jaro_winkler
 from linkforge.operators import blocking as blk
 from linkforge.operators import comparisons as cmp
 from linkforge.operators import scoring
@@ -189,29 +191,27 @@ def preset_comparisons(model: scoring.ModelParams) -> list[cmp.Comparison]:
     return cmp.comparisons_for_levels(model.num_levels(), inversion_names=(model.name == MAIN_MODEL))
 
 
-def score_preset_pair_sets(spark: SparkSession, data_dir: str, node_df: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Each stored model's scores on the preset candidate pairs; one edge table per model, written."""
-    models = load_preset_models(spark, data_dir)
-    all_comps = {}
-    for m in models:
-        for c in preset_comparisons(m):
-            all_comps[(c.name, c.kind)] = c
-    comps = list(all_comps.values())
+def preset_pair_table(pairs: DataFrame, node_df: DataFrame, models: list[scoring.ModelParams], extra: list[str] | None = None) -> DataFrame:
+    """Pairs with every node column, distance and similarity that any of the models reads, and the ``extra`` node columns."""
+    comps = {c for m in models for c in preset_comparisons(m)}
+    cols = cmp.needed_node_columns(sorted(comps, key=lambda c: (c.name, c.kind)))
+    cols += [c for c in extra or [] if c not in cols]
+    wide = cmp.with_node_columns(pairs, cmp.with_derived_columns(node_df, cols), cols)
+    if any(c.kind in ("place6", "place5") for c in comps):
+        wide = wide.withColumn("km", haversine_km(F.col("lat_lng_l"), F.col("lat_lng_r")))
+    names = sorted({c.name for c in comps if c.kind in cmp.JW_KINDS})
+    return add_jaro_winkler(wide, [(f"{cmp.NAME_COMPARISONS[n]}_l", f"{cmp.NAME_COMPARISONS[n]}_r", f"__jw_{n}") for n in names])
+
+
+def score_preset_pair_sets(spark: SparkSession, data_dir: str, node_df: DataFrame, out_dir: str,
+                           models: list[scoring.ModelParams] | None = None) -> dict[str, DataFrame]:
+    """Each model's scores on the preset candidate pairs (default: the stored models); one edge table per model, written."""
+    models = models or load_preset_models(spark, data_dir)
     # One wide table with every input any model reads, written once and shared.
     pairs = blk.block_pairs(node_df, blk.PRESET_RULES)
     tf_cols = sorted({c for m in models for c in scoring.tf_columns_needed(m)})
-    node_df = scoring.with_term_frequencies(node_df, tf_cols)
     extra = ["cluster", "source_dataset", *[f"tf_{c}" for c in tf_cols]]
-    cols = cmp.needed_node_columns(comps) + [c for c in extra if c not in cmp.needed_node_columns(comps)]
-    wide = cmp.with_node_columns(pairs, cmp.with_derived_columns(node_df, cols), cols)
-    jw_names = sorted({c.name for c in comps if c.kind in ("name_inversion", "jaro3", "jaro4")})
-    from linkforge.functions.similarity import add_jaro_winkler
-
-    if any(c.kind in ("place6", "place5") for c in comps):
-        from linkforge.functions.geo import haversine_km
-
-        wide = wide.withColumn("km", haversine_km(F.col("lat_lng_l"), F.col("lat_lng_r")))
-    wide = add_jaro_winkler(wide, [(f"{cmp.NAME_COMPARISONS[n]}_l", f"{cmp.NAME_COMPARISONS[n]}_r", f"__jw_{n}") for n in jw_names])
+    wide = preset_pair_table(pairs, scoring.with_term_frequencies(node_df, tf_cols), models, extra)
     wide = materialise(wide, "preset_pairs", f"{out_dir}/preset_pairs")
     out = {}
     for m in models:
