@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +146,34 @@ def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+class Places:
+    """Numbers 0, 1, 2 and so on for distinct hashes, in the order in which they are added.
+
+    Two sorted arrays take 16 bytes for each hash, a tenth of what a dict takes, since
+    every Python worker keeps its tables for many batches.
+    """
+
+    def __init__(self) -> None:
+        self._codes = np.zeros(0, np.uint64)
+        self._places = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._codes)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1."""
+        if not len(self):
+            return np.full(len(codes), -1)
+        at = np.minimum(np.searchsorted(self._codes, codes), len(self) - 1)
+        return np.where(self._codes[at] == codes, self._places[at], -1)
+
+    def add(self, codes: np.ndarray) -> None:
+        """Add hashes that are not known yet, sorted."""
+        at = np.searchsorted(self._codes, codes)
+        self._places = np.insert(self._places, at, np.arange(len(self), len(self) + len(codes)))
+        self._codes = np.insert(self._codes, at, codes)
+
+
 class WordValues:
     """Numbers for each word of many texts, worked out once per distinct word.
 
@@ -158,12 +185,12 @@ class WordValues:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._known = Places()
         self._table = np.zeros((1 << 12, self._width))
 
     def of(self, t: Texts, w: Words) -> np.ndarray:
         codes, sample, word = np.unique(w.codes, return_index=True, return_inverse=True)
-        place = np.fromiter(map(self._known.get, codes.tolist(), repeat(-1)), np.int64, len(codes))
+        place = self._known.find(codes)
         new = np.flatnonzero(place < 0)
         first = len(self._known)
         while first + len(new) > len(self._table):
@@ -172,7 +199,7 @@ class WordValues:
         for i, k in enumerate(new.tolist(), first):
             at = sample[k]
             self._table[i] = self._value(raw[w.start[at] : w.end[at]].decode("utf-8", "replace"))
-        self._known.update(zip(codes[new].tolist(), range(first, first + len(new)), strict=True))
+        self._known.add(codes[new])
         place[new] = np.arange(first, first + len(new))
         values = self._table[place][word]
         if len(self._known) > self._most:

@@ -14,7 +14,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +64,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._known = grams.Places()
         self._starts = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
         self._used = 0
@@ -73,7 +72,7 @@ class WordTokenizer:
     def _learn(self, codes: np.ndarray, words: list[str]) -> None:
         ids, sizes = self._encode(words)
         first = len(self._known)
-        self._known.update(zip(codes.tolist(), range(first, first + len(codes)), strict=True))
+        self._known.add(codes)
         if len(self._known) >= len(self._starts):
             self._starts = np.append(self._starts, np.zeros(len(self._known) + 1, np.int64))
         if self._used + len(ids) > len(self._ids):
@@ -101,7 +100,7 @@ class WordTokenizer:
         starts, stops, doc_ends = _parts(t, grams.words(t))
         codes = grams.Sequence(grams.BYTE_CODES[t.data]).spans(starts, stops)
         codes, sample, word = np.unique(codes, return_index=True, return_inverse=True)
-        place = np.fromiter(map(self._known.get, codes.tolist(), repeat(-1)), np.int64, len(codes))
+        place = self._known.find(codes)
         new = place < 0
         if new.any():
             raw, first = t.data.tobytes(), len(self._known)

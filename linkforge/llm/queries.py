@@ -80,13 +80,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """A model learned from the labelled documents of two of three folds."""
+def toxicity_model(spark: SparkSession, folder: str, toxic: int = 2000, clean: int = 6000) -> ToxicityModel:
+    """A model learned from the labelled documents of two of three folds.
+
+    ``toxic`` and ``clean`` bound how many documents of each label are read, chosen by a
+    hash of their id.  The model is fitted on the driver, so this also bounds its memory.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(_fold(3) != 1)
     labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(2000)
-    sample = sample.unionByName(labels.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(4000))
-    return train_toxicity_model(_documents(spark, folder, "text").join(F.broadcast(sample), "doc_id"))
+    sample = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(toxic)
+    sample = sample.unionByName(labels.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(clean))
+    return train_toxicity_model(_documents(spark, folder, "text").join(F.broadcast(sample), "doc_id"), toxic + clean)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
