@@ -1,11 +1,8 @@
 """Remove word passages that repeat across or within documents.
 
-Every window of consecutive words is an edge of a de Bruijn graph.  Edges that
-follow one another without a branch are compacted into a path before they are
-shuffled, and equal paths meet in Spark joins.  Where texts part ways, the graph
-branches; there the first copy of each path is taken apart into its edges, which
-are compared one by one.  The coordinates of each edge in its source document say
-which copy came first and which words a repeat covers.
+Windows of words are grouped by the smallest hash of a shorter run of words inside them,
+then by longer runs up to the whole window.  Windows that are still together are the same
+passage; their places tell which copy came first and which words a repeat covers.
 """
 
 from __future__ import annotations

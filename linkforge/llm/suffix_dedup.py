@@ -1,10 +1,9 @@
 """Remove byte strings that repeat across or within documents.
 
-The suffixes of all documents are put in order by a most-significant-digit radix
-sort that stops at the length that counts as a repeat.  The digits are grams at
-places that the text itself picks, so that suffixes which agree over a whole
-stretch move together.  A suffix alone in its group leaves the sort; groups that
-are still together at full depth are exactly the repeated strings.
+Every string of the length that counts as a repeat is grouped by the smallest hash of a
+shorter gram inside it, and strings that overlap and share that gram travel as one run.
+Groups that still hold more than one run are split by longer grams, up to the whole
+string; what is still together then is repeated.
 """
 
 from __future__ import annotations
