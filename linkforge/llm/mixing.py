@@ -86,13 +86,14 @@ def mix_sources(
 
     Tokens are words between white space.  Documents without a source are a source
     of their own.  Null and empty texts count no words and go with their source.
-    Rows that repeat are read as often as they occur.  The added columns replace any
-    of the same names.
+    Rows without an id, and rows that share one, are put in order by their texts.
+    Rows that repeat in id and text are read as often as they occur, and a partial pass
+    takes all of them or none.  The added columns replace any of the same names.
     """
     added = ["mix_weight", "mix_pass", "mix_position"]
     keep = [c for c in docs.columns if c not in added]
     words = F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0))
-    order = F.xxhash64(F.lit(seed), F.col(id_col))
+    order = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     counted = stored(docs.select(F.col(source_col).alias("source"), order.alias("order"), words.alias("words")), "words")
     weights = source_weights(counted.groupBy("source").agg(F.sum("words").alias("tokens")), passes, evenness, budget)
     weights = stored(weights, "source-weights")
