@@ -51,8 +51,9 @@ class WordTokenizer:
     """Token ids of many texts, encoding each distinct word once.
 
     Fits tokenizers that drop white space and never join characters across it, nor
-    letters with the marks after them.  Known words are kept, up to a fixed number,
-    for the batches that follow.
+    letters with the marks after them.  Texts that spell out one of the tokenizer's
+    added tokens, which may hold such marks, are encoded whole.  Known words are kept,
+    up to a fixed number, for the batches that follow.
     """
 
     def __init__(self, path: str):
@@ -61,6 +62,7 @@ class WordTokenizer:
 
         self._model = Tokenizer.from_file(path)
         self._mark = self._model.encode(_MARK, add_special_tokens=False).ids
+        self._added = [token.content.encode() for token in self._model.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -97,6 +99,18 @@ class WordTokenizer:
 
     def ids(self, t: grams.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents joined, and each document's end."""
+        ids, ends = self._word_ids(t)
+        raw = t.data.tobytes()
+        if not any(token in raw for token in self._added):
+            return ids, ends
+        each = np.split(ids, ends[:-1])
+        for i, (a, b) in enumerate(zip(t.starts, t.ends, strict=True)):
+            text = raw[a:b]
+            if any(token in text for token in self._added):
+                each[i] = np.array(self._model.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(each), np.cumsum([len(x) for x in each])
+
+    def _word_ids(self, t: grams.Texts) -> tuple[np.ndarray, np.ndarray]:
         starts, stops, doc_ends = _parts(t, grams.words(t))
         codes = grams.Sequence(grams.BYTE_CODES[t.data]).spans(starts, stops)
         codes, sample, word = np.unique(codes, return_index=True, return_inverse=True)
