@@ -101,10 +101,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Half of all documents, drawn by how well a model of good texts explains them."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    good = F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(20_000))
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
     docs = _documents(spark, folder, "text")
-    found = resample_by_importance(docs, docs.join(good, "doc_id").select("text").dropna())
+    found = resample_by_importance(docs, docs.join(good, "doc_id", "left_semi").select("text"))
     return found.select("doc_id", "log_ratio", "quality", "drawn")
 
 
