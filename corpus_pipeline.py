@@ -2,13 +2,23 @@
 
 Each stage takes the documents that the one before it kept.  Its result is written as
 Parquet and read again, so a stage that fails can be repeated on its own.
+
+Documents have at least ``doc_id``, ``text`` and ``source``; other columns pass through
+unchanged, whatever their names, except that ``n_chars`` follows a change to the text.
+Null and empty texts are no one's near copy but each other's.  They are never toxic,
+and each one kept is packed as an end mark alone.  Repeated rows are near copies, of
+which one stays.  Documents without an id are kept apart by their texts.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
 
 import os
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkforge.llm.mixing import mix_sources
 from linkforge.llm.ngram_join import without_near_copies
@@ -21,8 +31,8 @@ from linkforge.llm.toxicity import score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the folder's labels, does not reject."""
-    scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
-    return scored.where("predicted = 0").select(*docs.columns)
+    model = toxicity_model(spark, sf_dir)
+    return with_own_columns(docs, lambda d: score_toxicity(d, model).where("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +42,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 20 words that an earlier one holds."""
-    return with_length(remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0"), docs.columns)
+
+    def cut(texts: DataFrame) -> DataFrame:
+        return remove_repeated_passages(texts, keep_spacing=True).where("n_removed < n_words or n_words = 0")
+
+    return with_length(with_own_columns(docs, cut))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, those of small sources up to one and a half times as often as those of the largest."""
-    return mix_sources(docs, passes=1.5).select(*docs.columns)
+    return with_own_columns(docs, lambda d: mix_sources(d, passes=1.5))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +59,19 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with ``n_chars`` counted again after a change to the text."""
-    return docs.selectExpr(*["cast(char_length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in columns])
+def with_own_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``stage``, with none replaced by a column that the stage adds."""
+    used = ["doc_id", "source", "text"]
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("own_columns")
+    done = stage(docs.select(*used, others))
+    return done.select(*[F.col("text") if c == "text" else F.col("own_columns").getField(c).alias(c) for c in docs.columns])
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """The same columns, with ``n_chars``, if there is one, counted again after a change to the text."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 STAGES = [

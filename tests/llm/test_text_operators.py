@@ -1,6 +1,8 @@
 """Text and vector operators against plain Python on small rows made up for the tests."""
 
 import hashlib
+import math
+import operator
 import os
 import random
 import re
@@ -81,6 +83,14 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_are_cut_without_touching_other_white_space(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    texts = ["def f():\n\treturn 1\n", f"a\n\n{passage}\n\nb  c\n", f"\td\n{passage}\r\n e", passage, " \n", "", f"f  {passage} "]
+    cut = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), keep_spacing=True)
+    left = {r["doc_id"]: r["text"] for r in cut.collect()}
+    assert left == {0: texts[0], 1: texts[1], 2: "\td\ne", 3: "", 4: " \n", 5: "", 6: "f  "}
+
+
 def test_similar_documents(docs, empty):
     shingles = {}
     for i, t in enumerate(_texts()):
@@ -162,6 +172,13 @@ def test_mix_reads_every_document_and_meets_its_weights(spark, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_a_mix_without_ids_keeps_to_its_budget(spark):
+    rows = [(None, f"{i} b c d", "one") for i in range(1000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), budget=1000)
+    assert abs(4 * mixed.count() - 1000) <= 4
+    assert mixed.select("text").distinct().count() == mixed.count()
+
+
 def test_packing_plan_places_every_piece_once():
     rng = random.Random(5)
     counts = {k: rng.randint(1, 40) for k in rng.sample(range(1, 65), 30)}
@@ -194,6 +211,24 @@ def test_packed_documents_match_the_tokenizer(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_texts_that_spell_out_a_special_token(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    path = os.path.join(folder, "word_bpe_49k.json")
+    model = Tokenizer.from_file(path)
+    token = next(iter(model.get_added_tokens_decoder().values())).content
+    texts = ["before", token, f"one{token}two, {token}", "after é", "", f"{token} " * 3, token[:-1]]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    expected = {
+        i: zlib.crc32(np.array([*model.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes())
+        for i, t in enumerate(texts)
+    }
+    assert {r["doc_id"]: r["ids_crc32"] for r in pieces.collect()} == expected
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 20)).astype("float32")
@@ -210,6 +245,21 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_with_very_large_components(spark):
+    rng = random.Random(4)
+    vectors = [[rng.uniform(-1, 1) * 10 ** rng.choice([0, 0, 3, 6, 8, 12]) for _ in range(12)] for _ in range(150)]
+    vectors += [[0.0] * 12, [1e300] + [0.0] * 11, [-1e300] + [1.0] * 11]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[math.floor(1024 * x) for x in v] for v in vectors]
+    found = {}
+    for r in nearest_vectors(df, F.lit(True)).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q, own in enumerate(whole):
+        scores = [min(max(sum(map(operator.mul, own, v)), -(2**63)), 2**63 - 1) for v in whole]
+        best = sorted((i for i in range(len(whole)) if i != q), key=lambda i: (-scores[i], i))[:10]
+        assert found[q] == [(i, scores[i]) for i in best]
+
+
 def _sentences(words, n, seed):
     rng = random.Random(seed)
     return [" ".join(rng.choices(words, k=12)).capitalize() + "." for _ in range(n)]
