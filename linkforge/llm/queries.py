@@ -101,7 +101,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Half of all documents, drawn by how well a model of good texts explains them."""
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").hint("shuffle_hash")
     docs = _documents(spark, folder, "text")
     found = resample_by_importance(docs, docs.join(good, "doc_id", "left_semi").select("text"))
     return found.select("doc_id", "log_ratio", "quality", "drawn")
