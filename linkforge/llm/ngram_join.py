@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.llm import grams
-from linkforge.llm.tables import packed, stored
+from linkforge.llm.tables import maybe_among, packed, stored
 from linkforge.operators.components import connected_components
 
 SHINGLE = 5
@@ -211,10 +211,11 @@ def _linked(members: DataFrame, alike: Alike) -> DataFrame:
 def _band_members(first: DataFrame) -> DataFrame:
     """``part`` and ``node`` of all that share a band; bands with the same members are one part."""
     keyed = first.select("node", F.explode("bands").alias("part"))
-    members = F.struct(F.count("*").alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all"))
-    shared = keyed.groupBy("part").agg(members.alias("members")).where("members.n > 1")
-    shared = shared.groupBy("members").agg(F.min("part").alias("part")).select("part")
-    return keyed.join(stored(shared, "shared-bands"), "part")
+    members = F.struct(F.count("*").alias("n"), F.min("code").alias("least"), F.bit_xor("code").alias("all"))
+    coded = first.select(F.xxhash64("node").alias("code"), F.explode("bands").alias("part"))
+    shared = coded.groupBy("part").agg(members.alias("members")).where("members.n > 1")
+    shared = stored(shared.groupBy("members").agg(F.min("part").alias("part")).select("part"), "shared-bands")
+    return maybe_among(keyed, shared, "part").join(shared, "part")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,15 +246,17 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     signed = stored(texts.mapInArrow(_signatures, schema), "signatures")
     classes = signed.groupBy("same", "same_too").agg(F.min(F.struct("doc", "text_hash")).alias("node"))
     classes = stored(classes, "text-classes")
-    first = signed.select(F.struct("doc", "text_hash").alias("node"), "minima", "bands")
-    first = stored(first.join(classes.select("node"), "node").dropDuplicates(["node"]), "class-signatures")
+    node = F.struct("doc", "text_hash").alias("node")
+    first = signed.select(node, "bands").join(classes.select("node"), "node").dropDuplicates(["node"])
 
-    minima = first.select("node", F.col("minima").alias("value"))
-    members = stored(_band_members(first).join(minima, "node").select("part", "node", "value"), "band-members")
-    likely = stored(_linked(members, _may_reach(threshold)), "likely")
+    members = stored(_band_members(stored(first, "class-bands")), "band-members")
+    minima = maybe_among(signed.select(node, F.col("minima").alias("value")), members, "node")
+    members = members.join(minima, "node").dropDuplicates(["node", "part"]).select("part", "node", "value")
+    likely = stored(_linked(stored(members, "member-signatures"), _may_reach(threshold)), "likely")
     wide = connected_components(likely, "node", "root").select("node", F.xxhash64("component").alias("part"))
-    texts = texts.select(F.struct("doc", "text_hash").alias("node"), "text")
-    texts = texts.join(stored(wide, "wide-groups"), "node").dropDuplicates(["node"]).select("part", "node", "text")
+    wide = stored(wide, "wide-groups")
+    texts = maybe_among(texts.select(node, "text"), wide, "node")
+    texts = texts.join(wide, "node").dropDuplicates(["node"]).select("part", "node", "text")
     sets = stored(texts.mapInArrow(_shingle_sets, f"part long, node {_NODE}, value binary"), "shingle-sets")
     links = stored(_linked(sets, _reaches(threshold)), "links")
 
@@ -271,10 +274,18 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
 
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that come first in their class of similar texts, with their columns."""
+    """The documents that come first in their class of similar texts, with their columns.
+
+    Only documents that may have to go, or that are delivered several times, are shuffled.
+    """
+    node = ["doc", "text_hash"]
     classes = similar_classes(docs, threshold, id_col, text_col)
-    kept = classes.where("doc = class_id and text_hash = class_text_hash").select("doc", "text_hash")
     rows = packed(docs, id_col, text_col)
-    rows = rows.join(stored(kept, "kept-documents").hint("shuffle_hash"), ["doc", "text_hash"], "left_semi")
-    rows = rows.dropDuplicates(["doc", "text_hash"])
+    is_first = F.col("doc").eqNullSafe(F.col("class_id")) & F.col("text_hash").eqNullSafe(F.col("class_text_hash"))
+    known = stored(classes.select(*node, is_first.alias("is_first")), "first-documents")
+    repeated = rows.groupBy(*node).count().where("count > 1").select(*node)
+    unsure = stored(known.where("not is_first").select(*node).unionByName(repeated), "unsure-documents")
+    checked = maybe_among(rows, unsure, *node)
+    checked = checked.join(known.where("is_first").hint("shuffle_hash"), node, "left_semi").dropDuplicates(node)
+    rows = maybe_among(rows, unsure, *node, absent=True).unionByName(checked)
     return rows.select(*[F.col("text").alias(c) if c == text_col else F.col("rest").getField(c).alias(c) for c in docs.columns])

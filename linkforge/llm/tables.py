@@ -12,6 +12,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 NO_ID = -(1 << 63)
 
+#: Numbers of 64 bits in the filter that ``maybe_among`` sends to every task, about 20 MB at most.
+FILTER_WORDS = 1 << 19
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the shared work folder and read them back.
@@ -34,6 +37,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(rows: DataFrame, kept: DataFrame, *keys: str, absent: bool = False) -> DataFrame:
+    """The rows whose ``keys`` are among those of ``kept``, and a few others.
+
+    With ``absent``, all remaining rows instead: none of them is in ``kept``.
+
+    Used before an exact join, so that wide rows without a partner are not shuffled.
+    It is a Bloom filter with one bit for each key and a fixed size.  With many times
+    more keys than bits it lets nearly all rows pass, and the exact join does the work.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    taken = kept.select(F.shiftright(place, 6).alias("filter_word"), bit.alias("bit"))
+    taken = taken.groupBy("filter_word").agg(F.bit_or("bit").alias("filter_bits"))
+    hit = (F.shiftright(place, 6) == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(taken), hit, "left_anti" if absent else "left_semi")
+
+
 def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns ``doc``, ``text_hash``, ``text`` and ``rest`` (all other columns as one struct).
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkforge.llm import ngram_join, packing
+from linkforge.llm import ngram_join, packing, tables
 from linkforge.llm.fingerprints import compare_with_edits
 from linkforge.llm.importance import resample_by_importance
 from linkforge.llm.language import identify_languages, train_language_model
@@ -20,6 +20,7 @@ from linkforge.llm.mixing import mix_sources
 from linkforge.llm.ngram_join import least_matches, similar_classes, without_near_copies
 from linkforge.llm.path_dedup import remove_repeated_passages
 from linkforge.llm.suffix_dedup import remove_repeated_bytes
+from linkforge.llm.tables import maybe_among
 from linkforge.llm.toxicity import score_toxicity, train_toxicity_model
 from linkforge.llm.vector_search import nearest_vectors
 
@@ -305,3 +306,15 @@ def test_resampling_prefers_texts_like_the_target(spark, docs, empty):
     assert drawn.where("drawn").count() == 100 and drawn.where("drawn and doc_id < 100").count() >= 98
     assert resample_by_importance(docs, docs).count() == docs.count()
     assert resample_by_importance(empty, empty).count() == 0
+
+
+def test_the_filter_before_a_join_loses_no_partner(spark, monkeypatch):
+    rows = spark.range(2_000).selectExpr("id", "if(id % 7 = 0, null, id) as other")
+    kept = rows.where("id % 10 = 3")
+    among = {r["id"] for r in maybe_among(rows, kept, "id", "other").collect()}
+    absent = {r["id"] for r in maybe_among(rows, kept, "id", "other", absent=True).collect()}
+    assert set(range(3, 2_000, 10)) <= among and len(among) < 250
+    assert not among & absent and len(among | absent) == 2_000
+    monkeypatch.setattr(tables, "FILTER_WORDS", 1)  # far more keys than bits
+    assert set(range(3, 2_000, 10)) <= {r["id"] for r in maybe_among(rows, kept, "id", "other").collect()}
+    assert maybe_among(rows, kept.where("false"), "id").count() == 0
