@@ -4,9 +4,9 @@ The algorithm alternates the large-star and small-star operations of Kiveris
 et al. (2014, "Connected Components in MapReduce and Beyond"), which converge
 in O(log² n) rounds whatever the component shape, unlike label propagation
 whose rounds grow with the diameter.  Each operation is one grouped minimum
-(partially aggregated map-side) and one join back.  Every round is
+(partially aggregated map-side) and one join back.  Every step is
 checkpointed to the session's shared checkpoint folder, so the lineage stays
-short and a lost executor replays at most one round.
+short and a lost executor replays at most one step.
 
 Node ids are strings ordered as text; the component id is the smallest id of
 the component, so results do not depend on row order or partitioning.
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from linkforge.session import checkpoint_dir
 
 
+#: A node is a hub if it has over one part in so many of all rows, so there are never more hubs than this.
+MOST_HUBS = 1_000
+
+
 def _canonical(edges: DataFrame) -> DataFrame:
     """(a, b) with a > b, self loops and repeats removed."""
     return (
@@ -29,22 +33,28 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def with_least(d: DataFrame, rows: int) -> DataFrame:
+    """(u, v, m) for the at most ``rows`` rows (u, v) of ``d``; m is the smallest v of each u.
+
+    The few hubs are broadcast, so that their rows stay spread over the tasks that hold them.
+    """
+    least = d.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > rows / MOST_HUBS).select("u", "m"))
+    others = d.join(hubs, "u", "left_anti").join(least.select("u", "m"), "u")
+    return d.join(hubs, "u").unionByName(others)
+
+
+def _large_star(e: DataFrame, edges: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     d = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    m = d.groupBy("u").agg(F.min("v").alias("mn")).select("u", F.least("u", "mn").alias("m"))
-    out = d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _canonical(out)
+    larger = with_least(d, 2 * edges).where(F.col("v") > F.col("u"))
+    return _canonical(larger.select(F.col("v").alias("a"), F.least("u", "m").alias("b")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, edges: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    d = e.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    out = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    )
-    return _canonical(out)
+    d = with_least(e.select(F.col("a").alias("u"), F.col("b").alias("v")), edges)
+    return _canonical(d.select(F.explode(F.array("v", "u")).alias("a"), F.col("m").alias("b")))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -55,14 +65,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint(eager=True)
-    before = None
+    edge_count, before = e.count(), None
     for _ in range(max_rounds):
         # Both steps leave a set of stars as it is, so an unchanged edge set is the end.
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        # Neither adds edges, so the count before a round bounds the hubs of both.
+        e = _large_star(e, edge_count).checkpoint(eager=True)
+        e = _small_star(e, edge_count).checkpoint(eager=True)
         now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
-        before = now
+        edge_count, before = now[0], now
     else:
         raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))

@@ -2,7 +2,9 @@
 
 import random
 
-from linkforge.operators.components import connected_components, nested_components
+from pyspark.sql import functions as F
+
+from linkforge.operators.components import connected_components, nested_components, with_least
 
 
 def _union_find(edges):
@@ -58,3 +60,16 @@ def test_nested_components_refine(spark):
     # A node's high-threshold cluster lies inside its low-threshold cluster.
     for node, comp in by["high"].items():
         assert by["low"][node] == by["low"][comp]
+
+
+def test_a_hub_on_most_edges_is_spread_over_tasks(spark):
+    hub = spark.range(0, 20_000, 1, 8).selectExpr("'hub' as u", "concat('v', id) as v")
+    rest = spark.range(0, 4_000, 1, 8).selectExpr("concat('u', id div 2) as u", "concat('w', id) as v")
+    rows = with_least(hub.unionByName(rest), 24_000)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 24_000 and max(sizes) < 6_000
+    assert {r["m"] for r in rows.where("u = 'hub'").select("m").distinct().collect()} == {"v0"}
+
+    edges = hub.selectExpr("u as src", "v as dst").unionByName(rest.selectExpr("u as src", "v as dst"))
+    sizes = connected_components(edges).groupBy("component").count().groupBy("count").agg(F.count("*").alias("n"))
+    assert {(r["count"], r["n"]) for r in sizes.collect()} == {(20_001, 1), (3, 2_000)}
