@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from linkforge.operators import snapshots as snap
+from linkforge.operators.standardise import latest_versions
 from linkforge.sources.tables import PERSON_RECORDS_SCHEMA
 
 
@@ -60,3 +61,13 @@ def test_change_history(spark):
 def test_dob_valid(spark):
     df = spark.createDataFrame([("1950-02-28",), ("1950-02-30",), ("1950-2-3",), (None,)], "dob string")
     assert [r.dob_valid for r in snap.with_dob_valid(df).collect()] == [True, False, False, False]
+
+
+def test_records_of_one_version_are_not_shuffled(spark):
+    versions = F.explode(F.when(F.col("id") % 100 == 0, F.array(F.lit("2024-01-01"), F.lit("2024-02-01"))).otherwise(F.array(F.lit("2024-01-01"))))
+    rows = spark.range(0, 1000, 1, 8).select(F.col("id").cast("string").alias("unique_id"), versions.alias("snapshot_date"), F.floor(F.col("id") / 125).alias("part"))
+    rows = rows.withColumns({"recorded_at": F.lit(None).cast("timestamp"), "postcode": F.lit("Q1 1AA"), "occupation": F.lit("baker")})
+    found = latest_versions(rows).select("unique_id", "snapshot_date", (F.spark_partition_id() == F.col("part")).alias("in_place")).collect()
+    assert len(found) == len({r.unique_id for r in found}) == 1000
+    assert {int(r.unique_id) for r in found if r.snapshot_date == "2024-02-01"} == set(range(0, 1000, 100))
+    assert all(r.in_place for r in found if int(r.unique_id) % 100)
