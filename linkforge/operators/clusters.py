@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkforge.operators.pairs import possible_pairs
-from linkforge.operators.components import nested_components
+from linkforge.operators.components import nested_component_table
 
 # Clustering thresholds on edge probability, from lowest to highest, and their column names.
 THRESHOLDS: list[tuple[str, float]] = [
@@ -35,10 +35,7 @@ TOP_FIVE = THRESHOLD_NAMES[2:]
 def cluster_table(nodes: DataFrame, edges: DataFrame, thresholds: list[tuple[str, float]] = THRESHOLDS,
                   keep: tuple[str, ...] = ("cluster", "source_dataset"), score: str = "score") -> DataFrame:
     """Nodes with one component column per threshold (edges: unique_id_l, unique_id_r, score)."""
-    long = nested_components(edges, thresholds, score=score)
-    wide = long.groupBy("node").agg(
-        *[F.max(F.when(F.col("threshold_name") == name, F.col("component"))).alias(name) for name, _ in thresholds]
-    )
+    wide = nested_component_table(edges, thresholds, score=score)
     base = nodes.select("unique_id", *keep)
     out = base.join(wide, base["unique_id"] == wide["node"], "left")
     return out.select(

@@ -5,7 +5,7 @@ et al. (2014, "Connected Components in MapReduce and Beyond"), which converge
 in O(log² n) rounds whatever the component shape, unlike label propagation
 whose rounds grow with the diameter.  Each operation is one grouped minimum
 (partially aggregated map-side) and one join back.  Every step is
-checkpointed to the session's shared checkpoint folder, so the lineage stays
+stored as Parquet in the session's shared work folder, so the lineage stays
 short and a lost executor replays at most one step.
 
 Node ids are strings ordered as text; the component id is the smallest id of
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkforge.session import checkpoint_dir
+from linkforge.llm.tables import stored
 
 
 #: A node is a hub if it has over one part in so many of all rows, so there are never more hubs than this.
@@ -62,15 +62,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     Nodes on no edge are not returned: callers give them their own component.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint(eager=True)
+    e = stored(_canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))), "links")
     edge_count, before = e.count(), None
     for _ in range(max_rounds):
         # Both steps leave a set of stars as it is, so an unchanged edge set is the end.
         # Neither adds edges, so the count before a round bounds the hubs of both.
-        e = _large_star(e, edge_count).checkpoint(eager=True)
-        e = _small_star(e, edge_count).checkpoint(eager=True)
+        e = stored(_large_star(e, edge_count), "links")
+        e = stored(_small_star(e, edge_count), "links")
         now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
@@ -81,22 +79,46 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def nested_components(edges: DataFrame, thresholds: list[tuple[str, float]], score: str = "score",
-                      src: str = "unique_id_l", dst: str = "unique_id_r") -> DataFrame:
-    """Long table (node, threshold_name, component) of the components of edges with score > t.
+def nested_component_table(edges: DataFrame, thresholds: list[tuple[str, float]], score: str = "score",
+                           src: str = "unique_id_l", dst: str = "unique_id_r") -> DataFrame:
+    """Every node on an edge with score > t for some threshold, and one column per threshold with its component.
 
-    All thresholds are solved in one run: an edge takes part once for each
-    threshold below its score, between nodes marked with that threshold.  The
-    number of rounds is that of the slowest threshold alone.  Only nodes on
-    some qualifying edge are returned.
+    A column is null where no edge of the node passes its threshold.  Components of the
+    highest threshold are solved first and stay together below it, so each becomes one
+    node for the others.  These are solved in one run: an edge takes part once for each
+    threshold below its score, between nodes marked with that threshold.
     """
-    marks = F.array(*[F.when(F.col(score) > t, F.lit(f"{i}:")) for i, (_, t) in enumerate(thresholds)])
-    marked = edges.select(F.explode(F.array_compact(marks)).alias("mark"), F.col(src).alias("a"), F.col(dst).alias("b"))
+    top, highest = max(thresholds, key=lambda t: t[1])
+    others = [(name, t) for name, t in thresholds if name != top]
+    edges = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(score).alias("score")), "edges")
+    tight = connected_components(edges.where(F.col("score") > highest), "a", "b")
+    if not others:
+        return tight.withColumnRenamed("component", top)
+    for end in ("a", "b"):
+        joined = edges.join(tight.withColumnRenamed("node", end), end, "left")
+        edges = joined.withColumn(end, F.coalesce("component", end)).drop("component")
+    marks = F.array(*[F.when(F.col("score") > t, F.lit(f"{i}:")) for i, (_, t) in enumerate(others)])
+    marked = edges.where("a <> b").select(F.explode(F.array_compact(marks)).alias("mark"), "a", "b")
     found = connected_components(marked.select(F.concat("mark", "a").alias("src"), F.concat("mark", "b").alias("dst")))
 
     def after_mark(column: str) -> Column:
         return F.substring(column, F.instr(column, ":") + 1, F.length(column))
 
-    names = F.array(*[F.lit(name) for name, _ in thresholds])
-    name = F.get(names, F.substring_index("node", ":", 1).cast("int"))
-    return found.select(after_mark("node").alias("node"), name.alias("threshold_name"), after_mark("component").alias("component"))
+    mark = F.substring_index("node", ":", 1).cast("int")
+    columns = [F.max(F.when(mark == i, after_mark("component"))).alias(name) for i, (name, _) in enumerate(others)]
+    merged = stored(found.groupBy(after_mark("node").alias("root")).agg(*columns), "merged_components")
+    names = [F.coalesce(name, "component").alias(name) for name, _ in others]
+    inside = tight.join(merged, F.col("component") == F.col("root"), "left").select("node", F.col("component").alias(top), *names)
+    alone = merged.join(tight, F.col("root") == F.col("node"), "left_anti").withColumnRenamed("root", "node")
+    return inside.unionByName(alone, allowMissingColumns=True)
+
+
+def nested_components(edges: DataFrame, thresholds: list[tuple[str, float]], score: str = "score",
+                      src: str = "unique_id_l", dst: str = "unique_id_r") -> DataFrame:
+    """Long table (node, threshold_name, component) of the components of edges with score > t.
+
+    Only nodes on some qualifying edge are returned.
+    """
+    wide = nested_component_table(edges, thresholds, score, src, dst)
+    rows = F.array(*[F.struct(F.lit(name).alias("threshold_name"), F.col(name).alias("component")) for name, _ in thresholds])
+    return wide.select("node", F.inline(rows)).where("component is not null")

@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from linkforge.operators import components
+from linkforge.operators.clusters import THRESHOLDS
 from linkforge.operators.components import connected_components, nested_components, with_least
 
 
@@ -73,3 +75,19 @@ def test_a_hub_on_most_edges_is_spread_over_tasks(spark):
     edges = hub.selectExpr("u as src", "v as dst").unionByName(rest.selectExpr("u as src", "v as dst"))
     sizes = connected_components(edges).groupBy("component").count().groupBy("count").agg(F.count("*").alias("n"))
     assert {(r["count"], r["n"]) for r in sizes.collect()} == {(20_001, 1), (3, 2_000)}
+
+
+def test_edges_above_all_thresholds_are_solved_once(spark, monkeypatch):
+    solved = []
+
+    def counted(edges, *ends, solve=components.connected_components):
+        solved.append(edges.count())
+        return solve(edges, *ends)
+
+    monkeypatch.setattr(components, "connected_components", counted)
+    chain = spark.range(200).select(F.format_string("n%03d", "id").alias("unique_id_l"), F.format_string("n%03d", F.col("id") + 1).alias("unique_id_r"))
+    found = components.nested_components(chain.withColumn("score", F.when(F.col("unique_id_l") == "n100", 0.6).otherwise(0.9999)), THRESHOLDS)
+    sizes = {(r.threshold_name, r.component): r["count"] for r in found.groupBy("threshold_name", "component").count().collect()}
+    low, high = [n for n, t in THRESHOLDS if t < 0.6], [n for n, t in THRESHOLDS if t > 0.6]
+    assert sizes == {(n, "n000"): 201 for n in low} | {(n, c): k for n in high for c, k in (("n000", 101), ("n101", 100))}
+    assert sum(solved) <= 199 + len(low)
