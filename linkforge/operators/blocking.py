@@ -18,16 +18,22 @@ exploding rule is found before any join runs.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkforge.llm.tables import stored
 from linkforge.operators.pairs import possible_pairs
 from linkforge.session import checkpoint_dir
 
 
+#: Pairs for each node up to which a rule's pairs are joined to count them.
+FEW_PAIRS = 2
+
+
 @dataclass(frozen=True)
 class Rule:
     """Equalities between a left node column and a right node column."""
@@ -323,25 +329,51 @@ def _pairs_meeting_all(nodes: DataFrame, sets: list[frozenset]) -> DataFrame:
     return counts.groupBy("at").agg((ordered / 2).cast("long").alias("pairs"))
 
 
-def new_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(rule_index, pairs_new): pairs that meet each rule and none before it, without joining any pairs."""
-    if not all(r.self_mirrored for r in rules):
-        raise ValueError("rules must read the same with both nodes swapped")
-    terms = [_terms_of_new_pairs(r, rules[:i]) for i, r in enumerate(rules)]
-    sets = sorted({s for t in terms for s in t}, key=sorted)
-    times = [(i, sets.index(s), n) for i, t in enumerate(terms) for s, n in t.items()]
+def _first_rule_counts(nodes: DataFrame, rules: dict[int, Rule]) -> DataFrame:
+    """(rule_index, pairs_new): pairs that meet each of the numbered rules and none before it, from key counts."""
+    numbers = list(rules)
+    terms = {i: _terms_of_new_pairs(rules[i], [rules[j] for j in numbers[:at]]) for at, i in enumerate(numbers)}
+    sets = sorted({s for t in terms.values() for s in t}, key=sorted)
+    times = [(i, sets.index(s), n) for i, t in terms.items() for s, n in t.items()]
     times = nodes.sparkSession.createDataFrame(times, "rule_index int, at int, times int")
     found = F.broadcast(times).join(_pairs_meeting_all(nodes, sets), "at")
     return found.groupBy("rule_index").agg(F.sum(F.col("times") * F.col("pairs")).alias("pairs_new"))
 
 
+def new_pair_counts(nodes: DataFrame, rules: list[Rule], joined: Collection[int] = ()) -> DataFrame:
+    """(rule_index, pairs_new): pairs that meet each rule and none before it.
+
+    Only the pairs of the ``joined`` rules are built, which should be few; the others are
+    counted from key values.  Each joined rule spares the many sets of equalities that it
+    forms with the rest.  The rest is counted as if there were no joined rules, and every
+    joined pair then moves from the rule it counts for there to the first that it meets.
+    """
+    if not all(r.self_mirrored for r in rules):
+        raise ValueError("rules must read the same with both nodes swapped")
+    others = {i: r for i, r in enumerate(rules) if i not in joined}
+    counts = [_first_rule_counts(nodes, others)] if others else []
+    if joined:
+        pairs = block_pairs(nodes, [rules[i] for i in sorted(joined)], keep=_rules_columns(rules))
+        counted = F.coalesce(*[F.when(wide_condition(r), F.lit(i)) for i, r in others.items()], F.lit(None).cast("int"))
+        moves = pairs.select(first_rule_met(rules).alias("to"), counted.alias("from")).where("not (to <=> from)")
+        moves = moves.groupBy("to", "from").agg(F.count(F.lit(1)).alias("n"))
+        changes = F.inline(F.array(*[F.struct(F.col(c).alias("rule_index"), (F.col("n") * sign).alias("pairs_new")) for c, sign in (("to", 1), ("from", -1))]))
+        counts.append(moves.select(changes).where("rule_index is not null"))
+    return reduce(DataFrame.unionByName, counts).groupBy("rule_index").agg(F.sum("pairs_new").alias("pairs_new"))
+
+
 def blocking_rule_pair_counts(nodes: DataFrame, rules: list[Rule]) -> DataFrame:
-    """rule_index, pairs_meeting, pairs_new, pairs_cumulative, largest_block for each rule, from key counts only."""
-    meeting = rule_pair_counts(nodes, rules)
+    """rule_index, pairs_meeting, pairs_new, pairs_cumulative, largest_block for each rule.
+
+    Rules that meet few pairs for each node are joined to find their new pairs; all else comes from key counts.
+    """
+    meeting = stored(rule_pair_counts(nodes, rules), "pairs_meeting")
+    most = FEW_PAIRS * nodes.count()
+    few = [r["rule_index"] for r in meeting.where(F.coalesce("pairs_meeting", F.lit(0)) <= most).collect()]
     idx = nodes.sparkSession.range(len(rules)).select(F.col("id").cast("int").alias("rule_index"))
     out = (
         idx.join(meeting, "rule_index", "left")
-        .join(new_pair_counts(nodes, rules), "rule_index", "left")
+        .join(new_pair_counts(nodes, rules, few), "rule_index", "left")
         .select(
             "rule_index",
             F.coalesce("pairs_meeting", F.lit(0)).cast("long").alias("pairs_meeting"),

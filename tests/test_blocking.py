@@ -1,8 +1,10 @@
 """Blocking against a brute-force enumeration of all pairs of a small built table."""
 
 import itertools
+from collections import Counter
 
-from linkforge.operators.blocking import Rule, block_pairs, blocking_rule_pair_counts, crossed_names
+from linkforge.operators import blocking
+from linkforge.operators.blocking import Rule, block_pairs, blocking_rule_pair_counts, crossed_names, new_pair_counts
 
 ROWS = [
     # unique_id, dob, postcode, forename1_dm, surname_dm
@@ -80,3 +82,26 @@ def test_large_blocks_are_tiled_without_losing_pairs(spark):
     found = [tuple(r) for r in block_pairs(nodes, rules, tile=7).collect()]
     assert len(found) == len(expected)
     assert {(a, b): key for a, b, key in found} == expected
+
+
+def test_new_pairs_are_the_same_whichever_rules_are_joined(spark):
+    nodes = spark.createDataFrame(ROWS, SCHEMA)
+    expected = Counter(_brute(RULES).values())
+    for joined in ([], [0], [1, 2], [0, 1, 2]):
+        found = {r.rule_index: r.pairs_new for r in new_pair_counts(nodes, RULES, joined).collect()}
+        assert {i: n for i, n in found.items() if n} == expected
+
+
+def test_rules_with_few_pairs_are_not_counted_by_all_their_combinations(spark, monkeypatch):
+    counted = []
+
+    def pairs_meeting_all(nodes, sets, count=blocking._pairs_meeting_all):
+        counted.extend(sets)
+        return count(nodes, sets)
+
+    monkeypatch.setattr(blocking, "_pairs_meeting_all", pairs_meeting_all)
+    # Made-up nodes that share one name and little else.
+    nodes = spark.createDataFrame([(f"{i:03}", f"day {i // 2}", f"code {i // 3}", "JN", "SM0") for i in range(60)], SCHEMA)
+    rules = [Rule.same("dob"), Rule.same("postcode"), Rule.same("forename1_dm")]
+    found = [r.pairs_new for r in blocking_rule_pair_counts(nodes, rules).orderBy("rule_index").collect()]
+    assert found == [30, 40, 1700] and len(counted) == 1
