@@ -89,10 +89,14 @@ def random_index_pairs(ids: DataFrame, target_rows: float = 1e8, seed: int = 42,
 
 
 def attach_by_index(pairs: DataFrame, indexed: DataFrame, columns: list[str]) -> DataFrame:
-    """Widen index pairs with ``<c>_l``/``<c>_r`` of the indexed node table."""
+    """Widen index pairs with ``<c>_l``/``<c>_r`` of the indexed node table.
+
+    Spark can't tell how many pairs a node gives and would take them for the smaller
+    table and broadcast them, so the joins name the nodes as the side to look up.
+    """
     left = indexed.select(F.col("idx").alias("i"), *[F.col(c).alias(f"{c}_l") for c in columns])
     right = indexed.select(F.col("idx").alias("j"), *[F.col(c).alias(f"{c}_r") for c in columns])
-    return pairs.join(left, "i").join(right, "j").drop("i", "j")
+    return pairs.join(left.hint("shuffle_hash"), "i").join(right.hint("shuffle_hash"), "j").drop("i", "j")
 
 
 def random_pairs(ids: DataFrame, target_rows: float = 1e8, seed: int = 42, column: str = "unique_id",

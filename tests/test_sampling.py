@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from linkforge.operators.sampling import random_pairs
 
 
@@ -27,3 +29,12 @@ def test_sample_size_and_uniformity(spark):
     pop_share = 10 * per_digit * (per_digit - 1) / 2 / (n * (n - 1) / 2)
     se = math.sqrt(pop_share * (1 - pop_share) / len(rows))
     assert abs(same / len(rows) - pop_share) <= 4 * se
+
+
+def test_drawn_pairs_are_not_broadcast(spark, capsys):
+    ids = spark.range(300).select(F.format_string("n%03d", "id").alias("unique_id"))
+    pairs = random_pairs(ids, 1e8)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "BroadcastHashJoin [i#" not in plan and "BroadcastHashJoin [j#" not in plan
+    assert pairs.distinct().count() == 300 * 299 // 2
