@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkforge.llm.tables import maybe_among
 from linkforge.operators.comparisons import valid_date
 
 # Fields whose change makes a new version of a record, in reporting order.
@@ -52,12 +53,18 @@ def _state_rows(records: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _reduce_state(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """Per unique_id: the preferred row and the set of its snapshot dates."""
+    """Per unique_id: the preferred row and the set of its snapshot dates.
+
+    Rows whose id occurs once are left as they are; only the others are shuffled.
+    """
+    repeated = rows.groupBy("unique_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    once = maybe_among(rows, repeated, "unique_id", absent=True).where("unique_id is not null and snapshot_date is not null")
+    rows = maybe_among(rows, repeated, "unique_id")
     current = pick_latest(rows.select(*cols).distinct(), ["unique_id"], cols)
     dates = rows.select("unique_id", F.explode("snapshots").alias("d")).distinct().groupBy("unique_id").agg(
         F.array_sort(F.collect_set("d")).alias("snapshots")
     )
-    return current.join(dates, "unique_id")
+    return current.join(dates, "unique_id").unionByName(once)
 
 
 def current_records(records: DataFrame) -> DataFrame:

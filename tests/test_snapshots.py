@@ -71,3 +71,15 @@ def test_records_of_one_version_are_not_shuffled(spark):
     assert len(found) == len({r.unique_id for r in found}) == 1000
     assert {int(r.unique_id) for r in found if r.snapshot_date == "2024-02-01"} == set(range(0, 1000, 100))
     assert all(r.in_place for r in found if int(r.unique_id) % 100)
+
+
+def test_a_delivery_moves_only_the_records_that_it_changes(spark):
+    columns = PERSON_RECORDS_SCHEMA.fieldNames()
+    first = spark.createDataFrame([_row(f"r{i:03}", "2024-01-01", 0) for i in range(400)], PERSON_RECORDS_SCHEMA).repartition(8)
+    state = snap.merge_delivery(None, first).withColumn("full_name", F.spark_partition_id().cast("string")).localCheckpoint()
+    second = spark.createDataFrame([_row(f"r{i:03}", "2024-02-01", 30) for i in range(5)], PERSON_RECORDS_SCHEMA)
+    merged = snap.merge_delivery(state, second).select("*", F.size("snapshots").alias("seen"))
+    # The records that stay come last, in the order of their parts.
+    parts = merged.where("seen = 1").select(F.spark_partition_id().alias("now"), "full_name").distinct().collect()
+    assert len(parts) == len({r.full_name for r in parts}) == len({r.now for r in parts})
+    assert merged.count() == 400 and merged.where("seen = 2").count() == 5 and merged.columns[:-2] == columns
