@@ -55,10 +55,16 @@ def cluster_sizes(clusters: DataFrame, names: list[str] = THRESHOLD_NAMES) -> Da
 
 
 def top_clusters(clusters: DataFrame, k: int = 5, names: list[str] = THRESHOLD_NAMES) -> DataFrame:
-    """The k largest clusters per threshold, ties by cluster name."""
-    sizes = cluster_sizes(clusters, names)
-    w = Window.partitionBy("threshold_name").orderBy(F.col("cluster_size").desc(), F.col("cluster_name").asc())
-    return sizes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    """The k largest clusters per threshold, ties by cluster name.
+
+    Each threshold's few largest are kept while its clusters are counted, so the table of all sizes is never sorted.
+    """
+    size = F.count(F.lit(1)).alias("cluster_size")
+    order = [F.col("cluster_size").desc(), F.col("cluster_name").asc()]
+    largest = union_all([
+        clusters.groupBy(F.col(n).alias("cluster_name")).agg(size).orderBy(*order).limit(k).withColumn("threshold_name", F.lit(n)) for n in names
+    ])
+    return largest.withColumn("rank", F.row_number().over(Window.partitionBy("threshold_name").orderBy(*order))).select(
         "threshold_name", F.col("rank").cast("int"), "cluster_name", F.col("cluster_size").cast("long")
     )
 

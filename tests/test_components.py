@@ -46,6 +46,15 @@ def test_random_graph(spark):
     assert got == _union_find(edges)
 
 
+def test_contracted_graphs_keep_their_components(spark):
+    rng = random.Random(11)
+    edges = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(300)] + [(f"n{rng.randrange(200)}", f"n{rng.randrange(200)}") for _ in range(150)]
+    edges = [e for e in edges if e[0] != e[1]]
+    found = connected_components(spark.createDataFrame(edges, "src string, dst string"), few_edges=20, max_rounds=9).collect()
+    assert len(found) == len({r.node for r in found})
+    assert {r.node: r.component for r in found} == _union_find(edges)
+
+
 def test_nested_components_refine(spark):
     rng = random.Random(3)
     nodes = [f"n{i:03d}" for i in range(120)]
@@ -64,6 +73,20 @@ def test_nested_components_refine(spark):
         assert by["low"][node] == by["low"][comp]
 
 
+def test_large_components_are_split_over_all_tasks(spark):
+    rng = random.Random(5)
+    edges = [(f"n{rng.randrange(60):02d}", f"n{rng.randrange(60):02d}", rng.random()) for _ in range(70)] + [("x1", "x2", 0.95), ("x2", "x3", 0.3)]
+    edges = [e for e in edges if e[0] != e[1]] + [("x3", "x3", 0.9), ("x4", None, 0.9), ("x5", "x6", None)]
+    df = spark.createDataFrame(edges, "unique_id_l string, unique_id_r string, score double")
+    thresholds = [("mid", 0.5), ("high", 0.9), ("low", 0.2)]
+    for most_edges in (10, 1_000):
+        table = components.nested_component_table(df, thresholds, most_edges=most_edges).collect()
+        assert len(table) == len({r["node"] for r in table})
+        for name, t in thresholds:
+            expected = _union_find([(a, b) for a, b, s in edges if a != b and b and s and s > t])
+            assert {r["node"]: r[name] for r in table if r[name]} == expected
+
+
 def test_a_hub_on_most_edges_is_spread_over_tasks(spark):
     hub = spark.range(0, 20_000, 1, 8).selectExpr("'hub' as u", "concat('v', id) as v")
     rest = spark.range(0, 4_000, 1, 8).selectExpr("concat('u', id div 2) as u", "concat('w', id) as v")
@@ -91,3 +114,4 @@ def test_edges_above_all_thresholds_are_solved_once(spark, monkeypatch):
     low, high = [n for n, t in THRESHOLDS if t < 0.6], [n for n, t in THRESHOLDS if t > 0.6]
     assert sizes == {(n, "n000"): 201 for n in low} | {(n, c): k for n in high for c, k in (("n000", 101), ("n101", 100))}
     assert sum(solved) <= 199 + len(low)
+    assert len(solved) == 1
