@@ -4,9 +4,10 @@ import datetime as dt
 import random
 
 from linkforge.operators import clusters as cl
+from linkforge.operators import components
 from linkforge.operators.standardise import NODE_COLUMNS, standardise_nodes
 from linkforge.sources.tables import PAIR_SCORES_SCHEMA, PERSON_RECORDS_SCHEMA
-from linkforge.streaming.clusters import initial_labels, run_cluster_stream
+from linkforge.streaming.clusters import initial_labels, merge_edges, run_cluster_stream
 from linkforge.streaming.nodes import run_node_stream
 
 
@@ -62,3 +63,22 @@ def test_cluster_stream_matches_batch(spark, tmp_path):
     want = cl.cluster_table(node_df, batch_edges)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert initial_labels(node_df).count() == got.count()
+
+
+def test_a_batch_solves_all_thresholds_together(spark, monkeypatch):
+    solved = []
+
+    def counted(edges, *ends, solve=components.connected_components):
+        solved.append(edges.count())
+        return solve(edges, *ends)
+
+    monkeypatch.setattr(components, "connected_components", counted)
+    nodes = spark.createDataFrame([(i, "P", "register_a") for i in "abc"], "unique_id string, cluster string, source_dataset string")
+    edges = spark.createDataFrame([("b", "a", 0.9995), ("b", "c", 0.3)], "unique_id_l string, unique_id_r string, score double")
+    labels, merged = merge_edges(initial_labels(nodes), edges)
+    low = [n for n in cl.THRESHOLD_NAMES if cl.THRESHOLD_VALUES[n] < 0.3]
+    assert solved == [len(cl.THRESHOLD_NAMES) + len(low)]
+    assert {r.unique_id: [r[n] for n in cl.THRESHOLD_NAMES] for r in labels.collect()} == {
+        "a": ["a"] * 7, "b": ["a"] * 7, "c": ["a"] * len(low) + ["c"] * (7 - len(low)),
+    }
+    assert merged.count() == 7 + len(low)
