@@ -25,7 +25,7 @@ from linkforge.llm.ngram_join import without_near_copies
 from linkforge.llm.packing import pack_documents
 from linkforge.llm.path_dedup import remove_repeated_passages
 from linkforge.llm.queries import toxicity_model
-from linkforge.llm.tables import stored
+from linkforge.llm.tables import BATCH_BYTES, TEXT_BATCH, stored
 from linkforge.llm.toxicity import score_toxicity
 
 
@@ -74,12 +74,25 @@ def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with texts sent to Python a few MB at a time; the session keeps that setting until its rows are written."""
+
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_BYTES, str(TEXT_BATCH))
+        return stage(spark, docs, sf_dir)
+
+    return prepared
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near_copies", drop_near_copies),
-    ("repeated_passages", cut_repeated_passages),
-    ("source_mix", mix),
-    ("packing", pack),
+    ("toxicity", in_small_batches(drop_toxic)),
+    ("near_copies", in_small_batches(drop_near_copies)),
+    ("repeated_passages", in_small_batches(cut_repeated_passages)),
+    ("source_mix", in_small_batches(mix)),
+    ("packing", in_small_batches(pack)),
 ]
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverse = np.ones(1, np.uint64)
@@ -23,11 +23,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse modulo 2**64."""
     global _powers, _inverse
     if len(_powers) <= n:
-        size = max(2 * CHUNK_BYTES, n + 1)
+        size = max(CHUNK_BYTES, n) + 1
         up = np.full(size, _BASE, np.uint64)
         down = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1
-        _powers, _inverse = np.multiply.accumulate(up), np.multiply.accumulate(down)
+        _powers, _inverse = np.multiply.accumulate(up, out=up), np.multiply.accumulate(down, out=down)
     return _powers, _inverse
 
 

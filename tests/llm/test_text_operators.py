@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -318,3 +319,17 @@ def test_the_filter_before_a_join_loses_no_partner(spark, monkeypatch):
     monkeypatch.setattr(tables, "FILTER_WORDS", 1)  # far more keys than bits
     assert set(range(3, 2_000, 10)) <= {r["id"] for r in maybe_among(rows, kept, "id", "other").collect()}
     assert maybe_among(rows, kept.where("false"), "id").count() == 0
+
+
+def test_python_takes_texts_in_small_batches_while_a_step_is_written(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n": [batch.num_rows], "size": [batch.nbytes]})
+
+    texts = spark.range(0, 8000, 1, 1).select(F.repeat(F.lit("word "), 600).alias("text"))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    rows = tables.stored(texts.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r["n"] for r in rows) == 8000
+    assert max(r["size"] for r in rows) < 5 << 20
+    assert spark.conf.get(setting) == before
