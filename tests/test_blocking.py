@@ -3,6 +3,8 @@
 import itertools
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from linkforge.operators import blocking
 from linkforge.operators.blocking import Rule, block_pairs, blocking_rule_pair_counts, crossed_names, new_pair_counts
 
@@ -84,6 +86,15 @@ def test_large_blocks_are_tiled_without_losing_pairs(spark):
     assert {(a, b): key for a, b, key in found} == expected
 
 
+def test_pairs_of_one_block_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "TASK_PAIRS", 100, raising=False)
+    # Made-up nodes that all share one name.
+    nodes = spark.createDataFrame([(f"{i:03}", "SM") for i in range(100)], "unique_id string, surname_dm string")
+    tasks = block_pairs(nodes, [Rule.same("surname_dm")], tile=10).groupBy(F.spark_partition_id()).count()
+    found = [r["count"] for r in tasks.collect()]
+    assert sum(found) == 4950 and max(found) < 1000
+
+
 def test_new_pairs_are_the_same_whichever_rules_are_joined(spark):
     nodes = spark.createDataFrame(ROWS, SCHEMA)
     expected = Counter(_brute(RULES).values())
